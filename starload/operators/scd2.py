@@ -113,13 +113,15 @@ def scd2_merge(
     members: DataFrame,
     spec: DimensionSpec,
     day: dt.date,
+    after: int | None = None,
     checkpoint: bool = True,
 ) -> DataFrame:
     """New history after comparing ``members`` (one row per identity) on ``day``.
 
-    ``history`` holds every version with ``ValidFrom``/``ValidTo`` keys. The
-    classified diff is checkpointed so the version rows, the new rows and their
-    key numbering all read one frozen result.
+    ``history`` holds every version with ``ValidFrom``/``ValidTo`` keys; new
+    versions are numbered after ``after`` (default: the largest key in
+    ``history``). The classified diff is checkpointed so the version rows, the
+    new rows and their key numbering all read one frozen result.
     """
     open_key = F.lit(OPEN_KEY)
     day_key = key_of(day)
@@ -144,8 +146,9 @@ def scd2_merge(
         F.when(F.col("_close"), F.lit(close_key)).otherwise(F.col("o_ValidTo")).alias("ValidTo"),
     )
     opened = diff.where(F.col("_open")).select(*[F.col(f"s_{c}").alias(c) for c in spec.member_columns])
+    start = max_key(history, spec.surrogate) if after is None else after
     keyed = assign_surrogate_keys(
-        opened, spec.surrogate, list(spec.member_columns), after=max_key(history, spec.surrogate)
+        opened, spec.surrogate, list(spec.member_columns), after=start
     ).select(*cols, F.lit(day_key).alias("ValidFrom"), open_key.alias("ValidTo"))
     closed = history.where(~is_open).select(*spec.history_columns)
     return closed.unionByName(kept).unionByName(keyed)

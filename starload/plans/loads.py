@@ -102,21 +102,23 @@ def load_dimension(
     if previous is not None and previous > dk:
         raise ValueError(f"{table} is already loaded through {previous}; cannot load {dk}")
     run = wh.new_run_id()
-    stage_path, stage_rows = wh.write("stage", table, dk, run, STAGERS[table](src, day))
-    wh.register_stage(table, dk, run, stage_rows)
+    stage_path, _ = wh.write("stage", table, dk, run, STAGERS[table](src, day))
     staged = wh.spark.read.parquet(stage_path)
 
     members, rejected = split_snapshot(staged, spec)
     if previous is None:
-        history = scd2_merge(_empty_history(members, spec), members, spec, day)
+        history = scd2_merge(_empty_history(members, spec), members, spec, day, after=0)
         history = history.withColumn("ValidFrom", F.lit(settings.history_start).cast("int"))
     else:
-        history = scd2_merge(wh.dimension(table), members, spec, day)
-    _, rows = wh.write("", table, dk, run, history.select(*spec.history_columns))
-    _, quarantined = wh.write("quarantine", table, dk, run, rejected.withColumn("LoadDay", F.lit(dk)))
+        last = wh.last_unit(table)
+        history = scd2_merge(wh.dimension(table), members, spec, day, after=last.max_key or 0)
+    rows = history.select(*spec.history_columns).unionByName(
+        rejected.withColumn("LoadDay", F.lit(dk)), allowMissingColumns=True
+    )
+    written = wh.write_unit(table, dk, run, rows, F.col("reason").isNotNull(), key=spec.surrogate)
     if settings.after_write:
         settings.after_write(table, dk)
-    unit = Unit(table, dk, run, rows, quarantined, previous)
+    unit = Unit(table, dk, run, written.kept, written.quarantined, previous, written.max_key)
     wh.commit(unit)
     return unit
 
@@ -209,14 +211,12 @@ def load_facts(wh: Warehouse, src: Sources, day: dt.date, settings: LoadSettings
     run = wh.new_run_id()
     staged = stage_fact_lines(fact_lines(src, day, watermark, settings.lookback), src, day)
     keyed = resolve_fact_keys(staged, dimension_keys(wh, dk), settings.calendar, dk)
-    stage_path, stage_rows = wh.write("stage", "FactSales", dk, run, keyed)
-    wh.register_stage("FactSales", dk, run, stage_rows)
+    stage_path, _ = wh.write("stage", "FactSales", dk, run, keyed)
     stage = wh.spark.read.parquet(stage_path)
-    _, rows = wh.write("", "FactSales", dk, run, stage.where(F.col("reason").isNull()).drop("reason"))
-    _, quarantined = wh.write("quarantine", "FactSales", dk, run, stage.where(F.col("reason").isNotNull()))
+    written = wh.write_unit("FactSales", dk, run, stage, F.col("reason").isNotNull())
     if settings.after_write:
         settings.after_write("FactSales", dk)
-    unit = Unit("FactSales", dk, run, rows, quarantined, last)
+    unit = Unit("FactSales", dk, run, written.kept, written.quarantined, last)
     wh.commit(unit)
     return unit
 

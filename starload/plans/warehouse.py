@@ -1,9 +1,13 @@
 """Warehouse storage: write-once load units made visible by a load log.
 
 Every write goes to a fresh folder ``<root>/<table>/<day>-<run id>``; nothing
-is overwritten or deleted. A unit becomes part of the warehouse only when a
-row naming it is appended to a small registry table under ``<root>/_meta``.
-For the five logged tables that registry is the load log (``LogUpdate``):
+is overwritten or deleted. A unit holds the table's new rows under
+``part=kept`` and the rows its checks rejected under ``part=quarantine``,
+written by one job. The stage input of the same run sits under
+``<root>/stage/<table>/<day>-<run id>``.
+
+A unit becomes part of the warehouse only when a row naming it is appended to
+the load log (``<root>/_meta/LogUpdate``):
 
 * a dimension is the unit of its latest logged load day;
 * the fact table is the union of every logged ``FactSales`` unit;
@@ -22,7 +26,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,6 +42,7 @@ _REGISTRY_SCHEMA = T.StructType(
         T.StructField("RowsWritten", T.LongType()),
         T.StructField("RowsQuarantined", T.LongType()),
         T.StructField("WatermarkBefore", T.IntegerType()),
+        T.StructField("MaxKey", T.LongType()),
         T.StructField("CommittedAt", T.TimestampNTZType()),
     ]
 )
@@ -51,6 +56,15 @@ class Unit:
     rows_written: int
     rows_quarantined: int
     watermark_before: int | None
+    max_key: int | None = None
+
+
+@dataclass(frozen=True)
+class Written:
+    path: str
+    kept: int
+    quarantined: int
+    max_key: int | None
 
 
 class LoadInterrupted(RuntimeError):
@@ -64,7 +78,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         # Registry rows read so far; a registry only changes through _register.
-        self._cache: dict[str, list[T.Row]] = {}
+        self._cache: dict[str, list[tuple]] = {}
 
     # ---- paths -----------------------------------------------------------
     def unit_path(self, area: str, table: str, day_key: int, run_id: str) -> str:
@@ -75,24 +89,20 @@ class Warehouse:
         return f"{self.root}/_meta/{name}"
 
     # ---- registries ------------------------------------------------------
-    def _rows(self, name: str) -> list[T.Row]:
+    def _rows(self, name: str) -> list[tuple]:
         if name not in self._cache:
             try:
                 reader = self.spark.read.schema(_REGISTRY_SCHEMA)
-                self._cache[name] = reader.parquet(self._registry_path(name)).collect()
+                self._cache[name] = [tuple(r) for r in reader.parquet(self._registry_path(name)).collect()]
             except AnalysisException:
                 self._cache[name] = []
         return self._cache[name]
 
     def _registry(self, name: str, newest: bool = False) -> list[Unit]:
-        rows = self._rows(name)
-        first: dict[tuple[str, int], T.Row] = {}
-        for r in sorted(rows, key=lambda r: r["CommittedAt"], reverse=newest):
-            first.setdefault((r["Table"], r["LastLoadDate"]), r)
-        return [
-            Unit(r["Table"], r["LastLoadDate"], r["RunID"], r["RowsWritten"], r["RowsQuarantined"], r["WatermarkBefore"])
-            for r in sorted(first.values(), key=lambda r: (r["Table"], r["LastLoadDate"]))
-        ]
+        first: dict[tuple[str, int], tuple] = {}
+        for r in sorted(self._rows(name), key=lambda r: r[-1], reverse=newest):
+            first.setdefault((r[0], r[1]), r)
+        return [Unit(*r[:7]) for r in sorted(first.values(), key=lambda r: (r[0], r[1]))]
 
     def _register(self, name: str, unit: Unit) -> None:
         row = (
@@ -102,23 +112,31 @@ class Warehouse:
             unit.rows_written,
             unit.rows_quarantined,
             unit.watermark_before,
+            unit.max_key,
             dt.datetime.now(),
         )
         self.spark.createDataFrame([row], _REGISTRY_SCHEMA).coalesce(1).write.mode("append").parquet(
             self._registry_path(name)
         )
-        self._cache.pop(name, None)
+        self._rows(name).append(row)
 
     def units(self, table: str | None = None) -> list[Unit]:
         """Logged units, one per table and load day, oldest day first."""
         return [u for u in self._registry("LogUpdate") if table is None or u.table == table]
 
+    def unit(self, table: str, day_key: int) -> Unit | None:
+        return next((u for u in self.units(table) if u.day_key == day_key), None)
+
     def is_logged(self, table: str, day_key: int) -> bool:
-        return any(u.day_key == day_key for u in self.units(table))
+        return self.unit(table, day_key) is not None
+
+    def last_unit(self, table: str, through: int | None = None) -> Unit | None:
+        units = [u for u in self.units(table) if through is None or u.day_key <= through]
+        return units[-1] if units else None
 
     def last_load(self, table: str) -> int | None:
-        days = [u.day_key for u in self.units(table)]
-        return max(days) if days else None
+        u = self.last_unit(table)
+        return u.day_key if u else None
 
     def load_log(self) -> DataFrame:
         """The load log: one row per logged table and load day."""
@@ -134,10 +152,44 @@ class Warehouse:
         return uuid.uuid4().hex[:12]
 
     def write(self, area: str, table: str, day_key: int, run_id: str, df: DataFrame) -> tuple[str, int]:
-        """Write ``df`` as a new unit folder and return its path and row count."""
+        """Write ``df`` as a new folder; the row count is observed during the write."""
         path = self.unit_path(area, table, day_key, run_id)
-        df.write.mode("errorifexists").parquet(path)
-        return path, self.spark.read.parquet(path).count()
+        obs = Observation()
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        return path, int(obs.get["rows"])
+
+    def write_unit(
+        self,
+        table: str,
+        day_key: int,
+        run_id: str,
+        df: DataFrame,
+        rejected: Column,
+        key: str | None = None,
+    ) -> Written:
+        """Write kept and rejected rows of one load as a unit, in one job.
+
+        ``rejected`` marks quarantined rows. Counts and the largest ``key`` of
+        the kept rows are observed during the write.
+        """
+        path = self.unit_path("", table, day_key, run_id)
+        obs = Observation()
+        part = F.when(rejected, F.lit("quarantine")).otherwise(F.lit("kept"))
+        kept = F.col("part") == "kept"
+        metrics = [
+            F.count_if(kept).alias("kept"),
+            F.count_if(~kept).alias("quarantined"),
+            (F.max(F.when(kept, F.col(key))) if key else F.lit(None).cast("bigint")).alias("max_key"),
+        ]
+        (
+            df.withColumn("part", part)
+            .observe(obs, *metrics)
+            .write.mode("errorifexists")
+            .partitionBy("part")
+            .parquet(path)
+        )
+        m = obs.get
+        return Written(path, int(m["kept"]), int(m["quarantined"]), m["max_key"])
 
     def commit(self, unit: Unit) -> None:
         """Append the log row that makes ``unit`` visible."""
@@ -150,10 +202,8 @@ class Warehouse:
         self._register("Calendar", Unit("DimDate", spec_key, run_id, rows, 0, None))
 
     # ---- reading ---------------------------------------------------------
-    def _read_units(self, area: str, units: list[Unit]) -> DataFrame | None:
-        if not units:
-            return None
-        paths = [self.unit_path(area, u.table, u.day_key, u.run_id) for u in units]
+    def _part(self, units: list[Unit], part: str) -> DataFrame:
+        paths = [f"{self.unit_path('', u.table, u.day_key, u.run_id)}/part={part}" for u in units]
         return self.spark.read.parquet(*paths)
 
     def calendar(self) -> DataFrame:
@@ -168,29 +218,32 @@ class Warehouse:
 
     def dimension(self, table: str, through: int | None = None) -> DataFrame:
         """History of a dimension as of its latest logged load day (``<= through``)."""
-        units = [u for u in self.units(table) if through is None or u.day_key <= through]
-        if not units:
+        u = self.last_unit(table, through)
+        if u is None:
             raise LookupError(f"{table} has no logged load in {self.root}")
-        return self._read_units("", [units[-1]])
+        return self._part([u], "kept").drop("reason", "LoadDay")
 
     def facts(self) -> DataFrame:
         """Every logged fact unit."""
-        df = self._read_units("", self.units("FactSales"))
-        if df is None:
+        units = self.units("FactSales")
+        if not units:
             raise LookupError(f"FactSales has no logged load in {self.root}")
-        return df
+        return self._part(units, "kept").drop("reason")
 
     def quarantine(self, table: str) -> DataFrame | None:
         """Rows rejected by the logged loads of ``table``."""
         units = [u for u in self.units(table) if u.rows_quarantined]
-        return self._read_units("quarantine", units)
+        return self._part(units, "quarantine") if units else None
 
     def stage(self, table: str, day_key: int) -> DataFrame:
-        """Newest stage unit written for ``table`` and extract day ``day_key``."""
-        units = [u for u in self._registry("Stage", newest=True) if u.table == table and u.day_key == day_key]
-        if not units:
-            raise LookupError(f"no stage of {table} for {day_key}")
-        return self._read_units("stage", units[-1:])
+        """Stage input of a logged load, else the newest stage written for that day."""
+        u = self.unit(table, day_key)
+        if u is None:
+            staged = [s for s in self._registry("Stage", newest=True) if s.table == table and s.day_key == day_key]
+            if not staged:
+                raise LookupError(f"no stage of {table} for {day_key}")
+            u = staged[-1]
+        return self.spark.read.parquet(self.unit_path("stage", table, day_key, u.run_id))
 
     def load_days(self, table: str) -> list[dt.date]:
         return [day_of(u.day_key) for u in self.units(table)]
