@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.dates import OPEN_KEY, key_of, previous_day_key
-from starload.operators.keys import assign_surrogate_keys
+from starload.operators import keys
 from starload.operators.scd2 import enable_history, scd2_merge_compat, snapshot_diff, split_snapshot
 from starload.plans import audits, reports
 from starload.plans.loads import (
     FACT_COLUMNS,
+    FACT_REASONS,
     LoadSettings,
     dimension_keys,
     initial_load,
@@ -31,7 +32,8 @@ from starload.plans.loads import (
     run_cycle,
 )
 from starload.plans.star import DIMENSIONS, REFRESH_ORDER, STAGERS
-from starload.plans.staging import order_lines, stage_fact_lines, stage_fact_sales, stage_products
+from starload.plans import staging
+from starload.plans.staging import order_lines, stage_fact_lines, stage_products
 from starload.plans.warehouse import LoadInterrupted, Warehouse
 from starload.session import work_folder
 from starload.sources.extracts import Sources, source_quarantine, validation_report
@@ -125,23 +127,23 @@ def stage_dim_employee(spark: SparkSession, source_dir: str) -> DataFrame:
     return _stage_all_extracts(spark, source_dir, "DimEmployee")
 
 
-def stage_fact_sales_first_load(spark: SparkSession, source_dir: str) -> DataFrame:
+def stage_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact input of the first load day, without a lower bound."""
     src = Sources(spark, source_dir)
     day = _days(src)[0]
     wh = _warehouse(spark, source_dir)
-    return _write_stage(wh, "FactSalesLines", day, stage_fact_sales(src, day, None))
+    return _write_stage(wh, "FactSalesLines", day, staging.stage_fact_sales(src, day, None))
 
 
-def assign_product_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+def assign_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keys for products of the first extract, then for products new in the second."""
     src = Sources(spark, source_dir)
     days = _days(src)
     first = stage_products(src, days[0]).select("ProductID").distinct()
     second = stage_products(src, days[1]).select("ProductID").distinct().join(first, "ProductID", "left_anti")
-    keyed_first = assign_surrogate_keys(first, "P_ID", ["ProductID"]).checkpoint()
+    keyed_first = keys.assign_surrogate_keys(first, "P_ID", ["ProductID"]).checkpoint()
     n = keyed_first.count()
-    keyed_second = assign_surrogate_keys(second, "P_ID", ["ProductID"], after=n)
+    keyed_second = keys.assign_surrogate_keys(second, "P_ID", ["ProductID"], after=n)
     return keyed_first.select("ProductID", F.lit(1).alias("Batch"), "P_ID").unionByName(
         keyed_second.select("ProductID", F.lit(2).alias("Batch"), "P_ID")
     )
@@ -410,7 +412,7 @@ def reconcile_incremental_with_full_load(spark: SparkSession, source_dir: str) -
 def load_run_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = loaded_warehouse(spark, source_dir)
     units = wh.units("FactSales")
-    reasons = ["missing_customer", "missing_product", "missing_territory", "missing_date", "bad_quantity"]
+    reasons = list(FACT_REASONS)
     base = spark.createDataFrame(
         [(u.day_key, u.watermark_before, u.rows_written) for u in units],
         "LoadDay int, watermark_before int, appended bigint",
@@ -436,7 +438,7 @@ def check_fact_required_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 def check_positive_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
     days = _days(src)
-    return audits.positive_amounts(src, days, stage_fact_sales(src, days[0], None))
+    return audits.positive_amounts(src, days, staging.stage_fact_sales(src, days[0], None))
 
 
 def check_fact_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:

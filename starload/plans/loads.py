@@ -13,7 +13,7 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.dates import key_of, midnight
@@ -42,13 +42,18 @@ FACT_COLUMNS = [
 FACT_IDENTITY = ["CustomerID", "CustomerType", "ProductID", "EmployeeID", "TerritoryID", "OrderDate"]
 
 # Quarantine reasons of fact lines, in the order they are tested.
-FACT_CHECKS = (
-    ("missing_customer", F.col("C_ID").isNull()),
-    ("missing_product", F.col("P_ID").isNull()),
-    ("missing_territory", F.col("T_ID").isNull()),
-    ("missing_date", F.col("D_ID").isNull()),
-    ("bad_quantity", F.col("Quantity") <= 0),
-)
+FACT_REASONS = ("missing_customer", "missing_product", "missing_territory", "missing_date", "bad_quantity")
+
+
+def fact_checks() -> list[tuple[str, Column]]:
+    """Conditions of :data:`FACT_REASONS`, in the same order."""
+    return [
+        ("missing_customer", F.col("C_ID").isNull()),
+        ("missing_product", F.col("P_ID").isNull()),
+        ("missing_territory", F.col("T_ID").isNull()),
+        ("missing_date", F.col("D_ID").isNull()),
+        ("bad_quantity", F.col("Quantity") <= 0),
+    ]
 
 
 @dataclass(frozen=True)
@@ -161,7 +166,7 @@ def resolve_fact_keys(
             "LoadDay": F.lit(load_day_key),
         }
     )
-    return f.withColumn("reason", first_failure(list(FACT_CHECKS))).select(
+    return f.withColumn("reason", first_failure(fact_checks())).select(
         *FACT_COLUMNS, *FACT_IDENTITY, "LoadDay", "reason"
     )
 
