@@ -546,3 +546,7 @@ def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) ->
 
 def approx_line_total_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.approx_line_total_quantiles(loaded_warehouse(spark, source_dir))
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.approx_top_products(loaded_warehouse(spark, source_dir))

@@ -25,6 +25,7 @@ from starload.functions.dates import (
     key_year,
 )
 from starload.functions.text import comparable
+from starload.operators.frequent import frequent_items
 from starload.plans.star import DIMENSIONS
 from starload.plans.warehouse import Warehouse
 
@@ -322,3 +323,23 @@ def product_price_history(wh: Warehouse) -> DataFrame:
         "ProductionCost",
         (F.col("SaleCost") - F.lag("SaleCost").over(w)).alias("price_change"),
     )
+
+
+def approx_top_products(wh: Warehouse, min_share: float = 0.01, k: int = 999) -> DataFrame:
+    """Products on at least ``min_share`` of a year's fact rows, with estimated counts.
+
+    Counts come from mergeable frequent-item summaries with ``k`` counters, so
+    each estimate undercounts by at most ``n / (k + 1)`` (0.1% of the year's
+    rows at ``k = 999``). Products are kept when the estimate reaches
+    ``0.75 * min_share``: every product at ``min_share`` or more is kept and
+    none below half of it. Only the per-year row count is exact.
+    """
+    products = wh.dimension("DimProduct").select("P_ID", F.col("ProductID").alias("P_ProductID"))
+    f = _with_calendar_parts(wh.facts()).join(products, "P_ID").select("Year", F.col("P_ProductID").alias("ProductID"))
+    per_year = f.groupBy("Year").agg(F.count(F.lit(1)).alias("n"))
+    estimates = frequent_items(f, "Year", "ProductID", k)
+    return (
+        estimates.join(per_year, "Year")
+        .where(F.col("est") >= F.col("n") * (0.75 * min_share))
+        .select("Year", "ProductID", F.col("est").alias("est_lines"), (F.col("est") / F.col("n")).alias("share"))
+    )

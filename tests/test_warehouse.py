@@ -139,3 +139,52 @@ def test_plans_have_no_cartesian_product_or_python(wh):
         plan = df._jdf.queryExecution().executedPlan().toString()
         for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
             assert node not in plan
+
+
+def test_approximate_reports_meet_their_bounds(wh):
+    products = wh.dimension("DimProduct").select("P_ID", F.col("ProductID").alias("PID"))
+    customers = wh.dimension("DimCustomer").select("C_ID", F.col("CustomerID").alias("CID"))
+    groups = wh.dimension("DimTerritory").select("T_ID", "Group")
+    f = (
+        wh.facts()
+        .join(products, "P_ID")
+        .join(customers, "C_ID")
+        .join(groups, "T_ID")
+        .withColumn("Year", (F.col("D_ID") / 10000).cast("int"))
+        .withColumn("Month", ((F.col("D_ID") / 100).cast("int") % 100).cast("int"))
+    )
+
+    exact = {
+        (r["Year"], r["Month"], r["Group"]): r["c"]
+        for r in f.groupBy("Year", "Month", "Group").agg(F.countDistinct("CID").alias("c")).collect()
+    }
+    for r in reports.approx_distinct_customers_by_month(wh).collect():
+        true = exact[(r["Year"], r["Month"], r["Group"])]
+        assert abs(r["customers"] - true) <= 0.05 * true
+        if true < 100:
+            assert r["customers"] == true
+
+    totals = {}
+    for r in f.select("Year", "Group", "Total").collect():
+        totals.setdefault((r["Year"], r["Group"]), []).append(r["Total"])
+    for r in reports.approx_line_total_quantiles(wh).collect():
+        values = totals[(r["Year"], r["Group"])]
+        n = len(values)
+        assert r["lines"] == n
+        for q, v in ((0.5, r["p50"]), (0.9, r["p90"]), (0.99, r["p99"])):
+            rank = sum(1 for x in values if x <= v)
+            assert abs(rank - q * n) <= 0.01 * n + 1
+
+    counts = {(r["Year"], r["PID"]): r["count"] for r in f.groupBy("Year", "PID").count().collect()}
+    per_year = {}
+    for (year, _), c in counts.items():
+        per_year[year] = per_year.get(year, 0) + c
+    got = {(r["Year"], r["ProductID"]): r["est_lines"] for r in reports.approx_top_products(wh).collect()}
+    for (year, pid), c in counts.items():
+        n = per_year[year]
+        if c >= 0.01 * n:
+            assert (year, pid) in got
+        if c < 0.005 * n:
+            assert (year, pid) not in got
+        if (year, pid) in got:
+            assert abs(got[(year, pid)] - c) <= 0.005 * n
