@@ -550,3 +550,71 @@ def approx_line_total_quantiles(spark: SparkSession, source_dir: str) -> DataFra
 
 def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.approx_top_products(loaded_warehouse(spark, source_dir))
+
+
+# ---- streaming ----------------------------------------------------------------
+def stream_order_lines_to_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines appended as facts by micro-batches of arriving order headers.
+
+    Keys come from the dimension versions in force when each order was
+    entered; progress is saved in a checkpoint, so running again continues
+    the same stream instead of reloading it.
+    """
+    from starload.streaming.facts import StreamedFactLoad, run_fact_stream, table_stream
+
+    src = Sources(spark, source_dir)
+    days = _days(src)
+    dims = loaded_warehouse(spark, source_dir)
+    folder = work_folder(spark, source_dir, "stream-facts")
+    sink = Warehouse(spark, f"{folder}/sink")
+    handler = StreamedFactLoad(dims, src, sink, days)
+    run_fact_stream(table_stream(spark, source_dir, "sales_order_header"), handler, f"{folder}/checkpoint")
+    return Warehouse(spark, sink.root).facts().select(*CYCLE_COLUMNS)
+
+
+def stream_late_order_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders entered after the load covering their date had run, flagged as they arrive.
+
+    Written by an exactly-once file sink: a restart resumes from the
+    checkpoint and never writes an alert twice.
+    """
+    from starload.streaming.facts import late_order_alerts, table_stream
+
+    src = Sources(spark, source_dir)
+    folder = work_folder(spark, source_dir, "stream-alerts")
+    alerts = late_order_alerts(table_stream(spark, source_dir, "sales_order_header"), _days(src))
+    query = (
+        alerts.writeStream.format("parquet")
+        .option("path", f"{folder}/alerts")
+        .option("checkpointLocation", f"{folder}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{folder}/alerts")
+
+
+def stream_dimension_upserts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer history after applying every account extract as a stream of upserts.
+
+    Starts from the first-loaded customer dimension; members are never closed
+    by a micro-batch.
+    """
+    from starload.streaming.dimensions import CustomerUpserts
+    from starload.streaming.facts import table_stream
+
+    src = Sources(spark, source_dir)
+    wh, day = first_loaded_warehouse(spark, source_dir)
+    folder = work_folder(spark, source_dir, "stream-upserts")
+    handler = CustomerUpserts(src, Warehouse(spark, f"{folder}/history"))
+    handler.seed(wh.dimension("DimCustomer", key_of(day)))
+    query = (
+        table_stream(spark, source_dir, "customer_account")
+        .writeStream.foreachBatch(handler)
+        .option("checkpointLocation", f"{folder}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    history = Warehouse(spark, handler.history.root)
+    return history.dimension("DimCustomer").select(*DIMENSIONS["DimCustomer"].history_columns)

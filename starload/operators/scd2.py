@@ -115,9 +115,13 @@ def scd2_merge(
     day: dt.date,
     after: int | None = None,
     checkpoint: bool = True,
+    close_missing: bool = True,
 ) -> DataFrame:
     """New history after comparing ``members`` (one row per identity) on ``day``.
 
+    With ``close_missing=False`` the members are upserts rather than a full
+    snapshot: open versions absent from ``members`` stay open.
+
     ``history`` holds every version with ``ValidFrom``/``ValidTo`` keys; new
     versions are numbered after ``after`` (default: the largest key in
     ``history``). The classified diff is checkpointed so the version rows, the
@@ -136,7 +140,8 @@ def scd2_merge(
     has_old = F.col(f"o_{spec.surrogate}").isNotNull()
     has_new = F.col(f"s_{spec.identity[0]}").isNotNull()
     unchanged = has_old & has_new & spec.same("o_", "s_")
-    diff = diff.withColumn("_close", has_old & ~unchanged).withColumn("_open", has_new & ~unchanged)
+    closing = has_old & ~unchanged if close_missing else has_old & has_new & ~unchanged
+    diff = diff.withColumn("_close", closing).withColumn("_open", has_new & ~unchanged)
     if checkpoint:
         diff = diff.checkpoint(eager=True)
 

@@ -148,7 +148,7 @@ def dimension_keys(wh: Warehouse, day_key: int) -> dict[str, DataFrame]:
 
 
 def resolve_fact_keys(
-    staged: DataFrame, keys: dict[str, DataFrame], calendar: CalendarSpec, load_day_key: int
+    staged: DataFrame, keys: dict[str, DataFrame], calendar: CalendarSpec, load_day_key: int | None
 ) -> DataFrame:
     """Surrogate keys, quarantine reason and load day of staged fact lines.
 
@@ -163,7 +163,7 @@ def resolve_fact_keys(
         {
             "D_ID": calendar_key(F.col("OrderDate"), calendar),
             "EmployeeID": F.when(F.col("E_ID").isNotNull(), F.col("EmployeeID")),
-            "LoadDay": F.lit(load_day_key),
+            "LoadDay": F.lit(load_day_key).cast("int"),
         }
     )
     return f.withColumn("reason", first_failure(fact_checks())).select(

@@ -13,9 +13,10 @@ WITH day AS (
       AND order_qty IS NOT NULL AND unit_price IS NOT NULL AND unit_price_discount IS NOT NULL
       AND line_total IS NOT NULL
 ), cost AS (
-    SELECT DISTINCT product_id, standard_cost FROM product, day
+    SELECT product_id, max(standard_cost) AS standard_cost FROM product, day
     WHERE extract_date = day.d AND product_id IS NOT NULL AND name IS NOT NULL
       AND list_price IS NOT NULL AND standard_cost IS NOT NULL
+    GROUP BY product_id
 )
 SELECT
     det.sales_order_detail_id AS SalesOrderDetailID,

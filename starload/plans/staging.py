@@ -27,15 +27,17 @@ def stage_territories(src: Sources, day: dt.date) -> DataFrame:
     ).distinct()
 
 
-def stage_customers(src: Sources, day: dt.date) -> DataFrame:
+def stage_customers(src: Sources, day: dt.date, accounts: DataFrame | None = None) -> DataFrame:
     """Person and store rows of each customer account.
 
     An account yields a person row when its person and territory exist in the
     extract, and a store row when its store and territory exist; an account
     with both yields two rows. A person with neither name becomes a store-type
     row without a name, which the load's required-column check rejects.
+    ``accounts`` replaces the extract's accounts (for example a stream of edits).
     """
-    accounts = src.extract("customer_account", day)
+    if accounts is None:
+        accounts = src.extract("customer_account", day)
     territories = src.extract("sales_territory", day).select(
         F.col("territory_id"),
         F.col("country_region_code").alias("CountryCode"),
@@ -150,9 +152,14 @@ def stage_fact_lines(lines: DataFrame, src: Sources, product_day: dt.date) -> Da
     """Measures of order lines priced with the standard cost of extract ``product_day``.
 
     Profit is computed in decimals and only then turned into a double; it may
-    be negative. Lines of products missing from the extract drop out.
+    be negative. Lines of products missing from the extract drop out. Costs
+    are reduced to one row per product so a line never multiplies.
     """
-    cost = src.extract("product", product_day).select("product_id", "standard_cost").distinct()
+    cost = (
+        src.extract("product", product_day)
+        .groupBy("product_id")
+        .agg(F.max("standard_cost").alias("standard_cost"))
+    )
     profit = F.col("line_total") - F.col("order_qty").cast("decimal(10,0)") * F.col("standard_cost")
     return lines.join(cost, "product_id").select(
         F.col("sales_order_detail_id").alias("SalesOrderDetailID"),
