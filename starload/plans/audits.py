@@ -116,8 +116,8 @@ def late_order_lines(src: Sources, load_days: list[dt.date]) -> DataFrame:
     )
     ran_at = F.to_timestamp_ntz(F.date_add(F.to_date(F.col("missed_load").cast("string"), "yyyyMMdd"), 1))
     late = header.where(F.col("missed_load").isNotNull() & (F.col("modified_date") >= ran_at))
-    detail = src.valid("sales_order_detail").select("sales_order_id", "sales_order_detail_id").distinct()
-    return detail.join(late, "sales_order_id").select(
+    detail = src.valid("sales_order_detail").select("sales_order_id", "sales_order_detail_id")
+    return detail.join(late, "sales_order_id").distinct().select(
         F.col("sales_order_detail_id").alias("SalesOrderDetailID"),
         F.col("sales_order_id").alias("SalesOrderID"),
         F.col("order_date").alias("OrderDate"),

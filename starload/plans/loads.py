@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -64,13 +65,15 @@ class LoadSettings:
     ``lookback`` a fact load also picks up lines dated on or before the
     watermark that were entered too late for every earlier load.
     ``after_write`` is called with (table, day key) between a unit's write
-    and its log row; it lets callers stop a load at that point.
+    and its log row; it lets callers stop a load at that point. With
+    ``parallel_dimensions`` the four dimensions of a day load concurrently.
     """
 
     history_start: int = 20210101
     calendar: CalendarSpec = field(default_factory=CalendarSpec)
     lookback: bool = False
     after_write: Callable[[str, int], None] | None = None
+    parallel_dimensions: bool = True
 
 
 def build_calendar(wh: Warehouse, settings: LoadSettings) -> None:
@@ -226,18 +229,34 @@ def load_facts(wh: Warehouse, src: Sources, day: dt.date, settings: LoadSettings
     return unit
 
 
+def load_dimensions(wh: Warehouse, src: Sources, day: dt.date, settings: LoadSettings) -> None:
+    """Load the four dimensions of ``day`` as concurrent Spark jobs.
+
+    The dimensions do not depend on each other, so their jobs share the
+    cluster instead of queueing; any failure is raised after the others end,
+    and only the finished dimensions are logged.
+    """
+    pending = [t for t in REFRESH_ORDER if not wh.is_logged(t, key_of(day))]
+    if settings.parallel_dimensions and len(pending) > 1:
+        with ThreadPoolExecutor(max_workers=len(pending)) as pool:
+            futures = [pool.submit(load_dimension, wh, src, t, day, settings) for t in pending]
+        for f in futures:
+            f.result()
+    else:
+        for table in pending:
+            load_dimension(wh, src, table, day, settings)
+
+
 def initial_load(wh: Warehouse, src: Sources, day: dt.date, settings: LoadSettings) -> None:
     """Calendar, the four dimensions and the first facts of ``day``."""
     build_calendar(wh, settings)
-    for table in REFRESH_ORDER:
-        load_dimension(wh, src, table, day, settings)
+    load_dimensions(wh, src, day, settings)
     load_facts(wh, src, day, settings)
 
 
 def load_day(wh: Warehouse, src: Sources, day: dt.date, settings: LoadSettings) -> None:
     """Refresh the four dimensions for ``day``, then load its facts."""
-    for table in REFRESH_ORDER:
-        load_dimension(wh, src, table, day, settings)
+    load_dimensions(wh, src, day, settings)
     load_facts(wh, src, day, settings)
 
 

@@ -129,9 +129,7 @@ def order_lines(
     """Distinct order lines joined to their header, dated in ``(after, through 00:00]``.
 
     Only orders entered before ``entered_before`` (default: the day after
-    ``through``) are visible. Details are deduplicated on their detail id
-    after hash-partitioning by order id, which the header join then reuses,
-    so the largest table is shuffled once; order ids carry no skew.
+    ``through``) are visible. The header filters reach the scan.
     """
     visible_until = entered_before or dates.midnight(through + dt.timedelta(days=1))
     header = src.valid("sales_order_header").where(
@@ -140,12 +138,20 @@ def order_lines(
     )
     if after is not None:
         header = header.where(F.col("order_date") > F.lit(after))
-    detail = (
-        src.valid("sales_order_detail")
-        .repartition("sales_order_id")
-        .dropDuplicates(["sales_order_id", "sales_order_detail_id"])
-    )
-    return detail.join(header, "sales_order_id")
+    return lines_of(src, header)
+
+
+def lines_of(src: Sources, headers: DataFrame) -> DataFrame:
+    """Order lines of ``headers``, with repeated detail rows counted once.
+
+    The join comes before the deduplication, so only the lines of the chosen
+    orders are deduplicated, never the whole detail table. When the join
+    shuffles (large windows) both sides are hash-partitioned by order id,
+    which the deduplication on (order id, detail id) reuses without another
+    shuffle; when the header side is broadcast only the window's lines move.
+    """
+    detail = src.valid("sales_order_detail")
+    return detail.join(headers, "sales_order_id").dropDuplicates(["sales_order_id", "sales_order_detail_id"])
 
 
 def stage_fact_lines(lines: DataFrame, src: Sources, product_day: dt.date) -> DataFrame:

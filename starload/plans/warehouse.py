@@ -22,6 +22,7 @@ fact unit is never read twice.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import uuid
 from dataclasses import dataclass
 
@@ -79,6 +80,8 @@ class Warehouse:
         self.root = root.rstrip("/")
         # Registry rows read so far; a registry only changes through _register.
         self._cache: dict[str, list[tuple]] = {}
+        # Appends to one registry folder must not overlap (they share a commit folder).
+        self._lock = threading.RLock()
 
     # ---- paths -----------------------------------------------------------
     def unit_path(self, area: str, table: str, day_key: int, run_id: str) -> str:
@@ -90,6 +93,10 @@ class Warehouse:
 
     # ---- registries ------------------------------------------------------
     def _rows(self, name: str) -> list[tuple]:
+        with self._lock:
+            return self._read_rows(name)
+
+    def _read_rows(self, name: str) -> list[tuple]:
         if name not in self._cache:
             try:
                 reader = self.spark.read.schema(_REGISTRY_SCHEMA)
@@ -100,7 +107,7 @@ class Warehouse:
 
     def _registry(self, name: str, newest: bool = False) -> list[Unit]:
         first: dict[tuple[str, int], tuple] = {}
-        for r in sorted(self._rows(name), key=lambda r: r[-1], reverse=newest):
+        for r in sorted(list(self._rows(name)), key=lambda r: r[-1], reverse=newest):
             first.setdefault((r[0], r[1]), r)
         return [Unit(*r[:7]) for r in sorted(first.values(), key=lambda r: (r[0], r[1]))]
 
@@ -115,10 +122,11 @@ class Warehouse:
             unit.max_key,
             dt.datetime.now(),
         )
-        self.spark.createDataFrame([row], _REGISTRY_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self._registry_path(name)
-        )
-        self._rows(name).append(row)
+        with self._lock:
+            self.spark.createDataFrame([row], _REGISTRY_SCHEMA).coalesce(1).write.mode("append").parquet(
+                self._registry_path(name)
+            )
+            self._read_rows(name).append(row)
 
     def units(self, table: str | None = None) -> list[Unit]:
         """Logged units, one per table and load day, oldest day first."""
