@@ -81,6 +81,11 @@ def rejection_reason(spec: DimensionSpec) -> Column:
     return reason
 
 
+def refused_identities(rejected: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Identities refused for conflicting rows; their history must stay as it is."""
+    return rejected.where(F.col("reason") == "conflicting_rows").select(*spec.identity).distinct()
+
+
 def split_snapshot(staged: DataFrame, spec: DimensionSpec) -> tuple[DataFrame, DataFrame]:
     """Split a staged snapshot into accepted members and rejected rows.
 
@@ -116,11 +121,14 @@ def scd2_merge(
     after: int | None = None,
     checkpoint: bool = True,
     close_missing: bool = True,
+    untouched: DataFrame | None = None,
 ) -> DataFrame:
     """New history after comparing ``members`` (one row per identity) on ``day``.
 
     With ``close_missing=False`` the members are upserts rather than a full
-    snapshot: open versions absent from ``members`` stay open.
+    snapshot: open versions absent from ``members`` stay open. Identities in
+    ``untouched`` (for example ones refused for conflicting rows) keep their
+    open version as it is.
 
     ``history`` holds every version with ``ValidFrom``/``ValidTo`` keys; new
     versions are numbered after ``after`` (default: the largest key in
@@ -133,7 +141,13 @@ def scd2_merge(
     cols = spec.columns
     is_open = F.col("ValidTo") == open_key
 
-    current = _prefixed(history.where(is_open), "o_", [*cols, "ValidFrom", "ValidTo"])
+    open_versions = history.where(is_open)
+    held = None
+    if untouched is not None:
+        ids = untouched.select(*spec.identity).distinct()
+        held = open_versions.join(ids, list(spec.identity), "left_semi").select(*spec.history_columns)
+        open_versions = open_versions.join(ids, list(spec.identity), "left_anti")
+    current = _prefixed(open_versions, "o_", [*cols, "ValidFrom", "ValidTo"])
     snapshot = _prefixed(members.select(*spec.member_columns), "s_", spec.member_columns)
     on = [F.col(f"o_{c}") == F.col(f"s_{c}") for c in spec.identity]
     diff = current.join(snapshot, reduce(lambda a, b: a & b, on), "full_outer")
@@ -156,7 +170,8 @@ def scd2_merge(
         opened, spec.surrogate, list(spec.member_columns), after=start
     ).select(*cols, F.lit(day_key).alias("ValidFrom"), open_key.alias("ValidTo"))
     closed = history.where(~is_open).select(*spec.history_columns)
-    return closed.unionByName(kept).unionByName(keyed)
+    out = closed.unionByName(kept).unionByName(keyed)
+    return out.unionByName(held) if held is not None else out
 
 
 def scd2_merge_compat(

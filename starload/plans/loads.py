@@ -21,7 +21,7 @@ from starload.functions.dates import key_of, midnight
 from starload.operators.calendar import CalendarSpec, calendar_dimension, calendar_key
 from starload.operators.checks import first_failure
 from starload.operators.lookup import current_versions, key_lookup, one_row_per_key
-from starload.operators.scd2 import scd2_merge, split_snapshot
+from starload.operators.scd2 import refused_identities, scd2_merge, split_snapshot
 from starload.plans.star import DIMENSIONS, REFRESH_ORDER, STAGERS
 from starload.plans.staging import order_lines, stage_fact_lines
 from starload.plans.warehouse import Unit, Warehouse, empty_like
@@ -119,7 +119,10 @@ def load_dimension(
         history = history.withColumn("ValidFrom", F.lit(settings.history_start).cast("int"))
     else:
         last = wh.last_unit(table)
-        history = scd2_merge(wh.dimension(table), members, spec, day, after=last.max_key or 0)
+        history = scd2_merge(
+            wh.dimension(table), members, spec, day, after=last.max_key or 0,
+            untouched=refused_identities(rejected, spec),
+        )
     rows = history.select(*spec.history_columns).unionByName(
         rejected.withColumn("LoadDay", F.lit(dk)), allowMissingColumns=True
     )

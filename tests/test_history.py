@@ -129,6 +129,21 @@ def test_rejected_and_conflicting_rows_are_quarantined(spark):
     ]
 
 
+def test_a_refused_member_keeps_its_open_version(spark):
+    h = start(spark, ((3, "IN", "X"), (4, "IN", "Z")), CUSTOMER)
+    staged = spark.createDataFrame(
+        [(3, "IN", "X2"), (3, "IN", "Y"), (4, "IN", "Z")], "CustomerID bigint, Type string, Name string"
+    )
+    members, rejected = split_snapshot(staged, CUSTOMER)
+    from starload.operators.scd2 import refused_identities
+
+    out = scd2_merge(h, members, CUSTOMER, day(1109), untouched=refused_identities(rejected, CUSTOMER))
+    assert versions(out, ("CustomerID", "Name", "ValidFrom", "ValidTo")) == [
+        (3, "X", 20110531, OPEN),
+        (4, "Z", 20110531, OPEN),
+    ]
+
+
 def test_surrogate_keys_never_move_and_continue(spark):
     h = start(spark, ())
     h = refresh(h.limit(0), snapshot(spark, ["A"]), day(1109))
