@@ -17,10 +17,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.functions.dates import key_of, midnight
+from starload.functions.dates import OPEN_KEY, key_of, midnight
 from starload.operators.calendar import CalendarSpec, calendar_dimension, calendar_key
 from starload.operators.checks import first_failure
-from starload.operators.lookup import current_versions, key_lookup, one_row_per_key
+from starload.operators.lookup import key_lookup, one_row_per_key
 from starload.operators.scd2 import refused_identities, scd2_merge, split_snapshot
 from starload.plans.star import DIMENSIONS, REFRESH_ORDER, STAGERS
 from starload.plans.staging import order_lines, stage_fact_lines
@@ -46,6 +46,11 @@ FACT_IDENTITY = ["CustomerID", "CustomerType", "ProductID", "EmployeeID", "Terri
 FACT_REASONS = ("missing_customer", "missing_product", "missing_territory", "missing_date", "bad_quantity")
 
 
+def fact_part() -> Column:
+    """Unit part of a keyed fact line: rejected lines go to quarantine."""
+    return F.when(F.col("reason").isNotNull(), F.lit("quarantine")).otherwise(F.lit("kept"))
+
+
 def fact_checks() -> list[tuple[str, Column]]:
     """Conditions of :data:`FACT_REASONS`, in the same order."""
     return [
@@ -118,18 +123,24 @@ def load_dimension(
         history = scd2_merge(_empty_history(members, spec), members, spec, day, after=0)
         history = history.withColumn("ValidFrom", F.lit(settings.history_start).cast("int"))
     else:
+        # Only open versions take part; closed history stays in earlier units.
         last = wh.last_unit(table)
         history = scd2_merge(
-            wh.dimension(table), members, spec, day, after=last.max_key or 0,
+            wh.open_versions(table), members, spec, day, after=last.max_key or 0,
             untouched=refused_identities(rejected, spec),
         )
     rows = history.select(*spec.history_columns).unionByName(
         rejected.withColumn("LoadDay", F.lit(dk)), allowMissingColumns=True
     )
-    written = wh.write_unit(table, dk, run, rows, F.col("reason").isNotNull(), key=spec.surrogate)
+    part = (
+        F.when(F.col("reason").isNotNull(), F.lit("quarantine"))
+        .when(F.col("ValidTo") == F.lit(OPEN_KEY), F.lit("open"))
+        .otherwise(F.lit("closed"))
+    )
+    written = wh.write_unit(table, dk, run, rows, part, key=spec.surrogate)
     if settings.after_write:
         settings.after_write(table, dk)
-    unit = Unit(table, dk, run, written.kept, written.quarantined, previous, written.max_key)
+    unit = Unit(table, dk, run, written.kept, written.quarantined, previous, written.max_key, written.closed)
     wh.commit(unit)
     return unit
 
@@ -142,7 +153,7 @@ def watermark_timestamp(wh: Warehouse, day_key: int) -> dt.datetime | None:
 
 def dimension_keys(wh: Warehouse, day_key: int) -> dict[str, DataFrame]:
     """One row per business key of each dimension's open versions at ``day_key``."""
-    cur = {t: current_versions(wh.dimension(t, day_key)) for t in REFRESH_ORDER}
+    cur = {t: wh.open_versions(t, day_key) for t in REFRESH_ORDER}
     return {
         "CustomerID": one_row_per_key(
             cur["DimCustomer"], "CustomerID", "C_ID", prefer=F.col("Type") == "ST", carry=("Type",)
@@ -224,7 +235,7 @@ def load_facts(wh: Warehouse, src: Sources, day: dt.date, settings: LoadSettings
     keyed = resolve_fact_keys(staged, dimension_keys(wh, dk), settings.calendar, dk)
     stage_path, _ = wh.write("stage", "FactSales", dk, run, keyed)
     stage = wh.spark.read.parquet(stage_path)
-    written = wh.write_unit("FactSales", dk, run, stage, F.col("reason").isNotNull())
+    written = wh.write_unit("FactSales", dk, run, stage, fact_part())
     if settings.after_write:
         settings.after_write("FactSales", dk)
     unit = Unit("FactSales", dk, run, written.kept, written.quarantined, last)

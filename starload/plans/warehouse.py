@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starload.functions.dates import day_of
+from starload.functions.dates import OPEN_KEY, day_of
 
 LOGGED_TABLES = ("DimCustomer", "DimEmployee", "DimProduct", "DimTerritory", "FactSales")
 
@@ -44,6 +44,7 @@ _REGISTRY_SCHEMA = T.StructType(
         T.StructField("RowsQuarantined", T.LongType()),
         T.StructField("WatermarkBefore", T.IntegerType()),
         T.StructField("MaxKey", T.LongType()),
+        T.StructField("RowsClosed", T.LongType()),
         T.StructField("CommittedAt", T.TimestampNTZType()),
     ]
 )
@@ -58,6 +59,7 @@ class Unit:
     rows_quarantined: int
     watermark_before: int | None
     max_key: int | None = None
+    rows_closed: int = 0
 
 
 @dataclass(frozen=True)
@@ -66,6 +68,7 @@ class Written:
     kept: int
     quarantined: int
     max_key: int | None
+    closed: int = 0
 
 
 class LoadInterrupted(RuntimeError):
@@ -109,7 +112,7 @@ class Warehouse:
         first: dict[tuple[str, int], tuple] = {}
         for r in sorted(list(self._rows(name)), key=lambda r: r[-1], reverse=newest):
             first.setdefault((r[0], r[1]), r)
-        return [Unit(*r[:7]) for r in sorted(first.values(), key=lambda r: (r[0], r[1]))]
+        return [Unit(*r[:7], r[7] or 0) for r in sorted(first.values(), key=lambda r: (r[0], r[1]))]
 
     def _register(self, name: str, unit: Unit) -> None:
         row = (
@@ -120,6 +123,7 @@ class Warehouse:
             unit.rows_quarantined,
             unit.watermark_before,
             unit.max_key,
+            unit.rows_closed,
             dt.datetime.now(),
         )
         with self._lock:
@@ -172,22 +176,23 @@ class Warehouse:
         day_key: int,
         run_id: str,
         df: DataFrame,
-        rejected: Column,
+        part: Column,
         key: str | None = None,
     ) -> Written:
-        """Write kept and rejected rows of one load as a unit, in one job.
+        """Write the rows of one load as a unit, split by ``part``, in one job.
 
-        ``rejected`` marks quarantined rows. Counts and the largest ``key`` of
-        the kept rows are observed during the write.
+        ``part`` is ``"quarantine"`` for rejected rows, ``"closed"`` for history
+        closed by this load, and ``"open"`` or ``"kept"`` for the rest. Counts
+        and the largest ``key`` of non-rejected rows are observed during the write.
         """
         path = self.unit_path("", table, day_key, run_id)
         obs = Observation()
-        part = F.when(rejected, F.lit("quarantine")).otherwise(F.lit("kept"))
-        kept = F.col("part") == "kept"
+        rejected = F.col("part") == "quarantine"
         metrics = [
-            F.count_if(kept).alias("kept"),
-            F.count_if(~kept).alias("quarantined"),
-            (F.max(F.when(kept, F.col(key))) if key else F.lit(None).cast("bigint")).alias("max_key"),
+            F.count_if(~rejected).alias("kept"),
+            F.count_if(rejected).alias("quarantined"),
+            F.count_if(F.col("part") == "closed").alias("closed"),
+            (F.max(F.when(~rejected, F.col(key))) if key else F.lit(None).cast("bigint")).alias("max_key"),
         ]
         (
             df.withColumn("part", part)
@@ -197,7 +202,7 @@ class Warehouse:
             .parquet(path)
         )
         m = obs.get
-        return Written(path, int(m["kept"]), int(m["quarantined"]), m["max_key"])
+        return Written(path, int(m["kept"]), int(m["quarantined"]), m["max_key"], int(m["closed"]))
 
     def commit(self, unit: Unit) -> None:
         """Append the log row that makes ``unit`` visible."""
@@ -210,9 +215,11 @@ class Warehouse:
         self._register("Calendar", Unit("DimDate", spec_key, run_id, rows, 0, None))
 
     # ---- reading ---------------------------------------------------------
+    def _part_path(self, u: Unit, part: str) -> str:
+        return f"{self.unit_path('', u.table, u.day_key, u.run_id)}/part={part}"
+
     def _part(self, units: list[Unit], part: str) -> DataFrame:
-        paths = [f"{self.unit_path('', u.table, u.day_key, u.run_id)}/part={part}" for u in units]
-        return self.spark.read.parquet(*paths)
+        return self.spark.read.parquet(*[self._part_path(u, part) for u in units])
 
     def calendar(self) -> DataFrame:
         units = self._registry("Calendar")
@@ -225,11 +232,28 @@ class Warehouse:
         return any(u.day_key == spec_key for u in self._registry("Calendar"))
 
     def dimension(self, table: str, through: int | None = None) -> DataFrame:
-        """History of a dimension as of its latest logged load day (``<= through``)."""
+        """History of a dimension as of its latest logged load day (``<= through``).
+
+        Each load writes the versions it closed and the versions open after
+        it, so the history is every load's closed part plus the open part of
+        the latest load.
+        """
+        units = [u for u in self.units(table) if through is None or u.day_key <= through]
+        if not units:
+            raise LookupError(f"{table} has no logged load in {self.root}")
+        paths = [self._part_path(u, "closed") for u in units if u.rows_closed]
+        if units[-1].rows_written > units[-1].rows_closed:
+            paths.append(self._part_path(units[-1], "open"))
+        return self.spark.read.parquet(*paths).drop("reason", "LoadDay")
+
+    def open_versions(self, table: str, through: int | None = None) -> DataFrame:
+        """Versions open after the latest logged load of ``table`` (``<= through``)."""
         u = self.last_unit(table, through)
         if u is None:
             raise LookupError(f"{table} has no logged load in {self.root}")
-        return self._part([u], "kept").drop("reason", "LoadDay")
+        if u.rows_written == u.rows_closed:  # every member closed: no open part was written
+            return self.dimension(table, through).where(F.col("ValidTo") == F.lit(OPEN_KEY))
+        return self.spark.read.parquet(self._part_path(u, "open")).drop("reason", "LoadDay")
 
     def facts(self) -> DataFrame:
         """Every logged fact unit."""

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starload.functions.dates import OPEN_KEY
 from starload.operators.scd2 import scd2_merge, split_snapshot
 from starload.plans.star import CUSTOMER
 from starload.plans.staging import stage_customers
@@ -20,6 +21,10 @@ from starload.plans.warehouse import Unit, Warehouse
 from starload.sources.extracts import Sources, missing_required
 
 
+def _part():
+    return F.when(F.col("ValidTo") == F.lit(OPEN_KEY), F.lit("open")).otherwise(F.lit("closed"))
+
+
 class CustomerUpserts:
     """``foreachBatch`` handler applying account edits to customer history."""
 
@@ -34,10 +39,8 @@ class CustomerUpserts:
         if self.history.units(self.TABLE):
             return
         run = self.history.new_run_id()
-        w = self.history.write_unit(
-            self.TABLE, -1, run, dimension.select(*CUSTOMER.history_columns), F.lit(False), key="C_ID"
-        )
-        self.history.commit(Unit(self.TABLE, -1, run, w.kept, 0, None, w.max_key))
+        w = self.history.write_unit(self.TABLE, -1, run, dimension.select(*CUSTOMER.history_columns), _part(), key="C_ID")
+        self.history.commit(Unit(self.TABLE, -1, run, w.kept, 0, None, w.max_key, w.closed))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.history.is_logged(self.TABLE, batch_id):
@@ -45,7 +48,9 @@ class CustomerUpserts:
         edits = batch.where(~missing_required("customer_account")).persist()
         try:
             last = self.history.last_unit(self.TABLE)
-            history = self.history.dimension(self.TABLE)
+            # Closed versions stay in earlier units; this batch writes what it
+            # closes and what is open after it.
+            history = self.history.open_versions(self.TABLE)
             after = last.max_key or 0
             # One row per extract day in the batch: a handful of values.
             days = sorted(r[0] for r in edits.select("extract_date").distinct().collect())
@@ -57,8 +62,8 @@ class CustomerUpserts:
                 after = max(after, history.agg(F.max("C_ID")).first()[0] or 0)
             run = self.history.new_run_id()
             w = self.history.write_unit(
-                self.TABLE, batch_id, run, history.select(*CUSTOMER.history_columns), F.lit(False), key="C_ID"
+                self.TABLE, batch_id, run, history.select(*CUSTOMER.history_columns), _part(), key="C_ID"
             )
         finally:
             edits.unpersist()
-        self.history.commit(Unit(self.TABLE, batch_id, run, w.kept, 0, None, w.max_key))
+        self.history.commit(Unit(self.TABLE, batch_id, run, w.kept, 0, None, w.max_key, w.closed))
