@@ -28,6 +28,7 @@ from starload.plans.loads import (
     LoadSettings,
     dimension_keys,
     initial_load,
+    load_facts,
     resolve_fact_keys,
     run_cycle,
 )
@@ -356,10 +357,17 @@ def last_load_watermark(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def lookback_reload_late_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cycle whose incremental loads also pick up late-entered lines, each once."""
+    """Fact loads that also pick up late-entered lines, each once.
+
+    The dimensions do not depend on the facts, so this fact table shares the
+    dimensions of the main warehouse and keeps only its own fact units and log.
+    """
     src = Sources(spark, source_dir)
+    dims = loaded_warehouse(spark, source_dir)
     wh = _warehouse(spark, source_dir, "lookback")
-    run_cycle(wh, src, _days(src), LoadSettings(lookback=True))
+    settings = LoadSettings(lookback=True)
+    for day in _days(src):
+        load_facts(wh, src, day, settings, dims=dims)
     return _facts_with_identity(wh)
 
 

@@ -208,17 +208,26 @@ def fact_lines(
     return order_lines(src, day, None, end).where(on_time | late)
 
 
-def load_facts(wh: Warehouse, src: Sources, day: dt.date, settings: LoadSettings) -> Unit | None:
+def load_facts(
+    wh: Warehouse,
+    src: Sources,
+    day: dt.date,
+    settings: LoadSettings,
+    dims: Warehouse | None = None,
+) -> Unit | None:
     """Append the facts of ``day`` after the logged watermark.
 
-    Requires the four dimensions to be loaded for ``day``. The watermark is
-    the latest logged fact day; the first load has none. The log row is
-    appended only after the facts and quarantine are written.
+    Requires the four dimensions to be loaded for ``day`` in ``dims`` (default
+    ``wh``; a separate fact table, such as a look-back variant, can share the
+    dimensions of another warehouse). The watermark is the latest logged fact
+    day of ``wh``; the first load has none. The log row is appended only after
+    the facts and quarantine are written.
     """
+    dims = dims or wh
     dk = key_of(day)
     if wh.is_logged("FactSales", dk):
         return None
-    missing = [t for t in REFRESH_ORDER if not wh.is_logged(t, dk)]
+    missing = [t for t in REFRESH_ORDER if not dims.is_logged(t, dk)]
     if missing:
         raise RuntimeError(f"load dimensions {missing} for {dk} before its facts")
     last = wh.last_load("FactSales")
@@ -226,13 +235,13 @@ def load_facts(wh: Warehouse, src: Sources, day: dt.date, settings: LoadSettings
     if last is not None:
         if last > dk:
             raise ValueError(f"FactSales is already loaded through {last}; cannot load {dk}")
-        watermark = watermark_timestamp(wh, last)
+        watermark = watermark_timestamp(dims, last)
         if watermark is None:
             raise ValueError(f"watermark {last} is not a calendar day")
 
     run = wh.new_run_id()
     staged = stage_fact_lines(fact_lines(src, day, watermark, settings.lookback), src, day)
-    keyed = resolve_fact_keys(staged, dimension_keys(wh, dk), settings.calendar, dk)
+    keyed = resolve_fact_keys(staged, dimension_keys(dims, dk), settings.calendar, dk)
     stage_path, _ = wh.write("stage", "FactSales", dk, run, keyed)
     stage = wh.spark.read.parquet(stage_path)
     written = wh.write_unit("FactSales", dk, run, stage, fact_part())

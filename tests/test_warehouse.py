@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starload import jobs
 from starload.plans import audits, reports
-from starload.plans.loads import FACT_COLUMNS, LoadSettings, run_cycle
+from starload.plans.loads import FACT_COLUMNS, LoadSettings, load_facts, run_cycle
 from starload.plans.staging import order_lines
 from starload.plans.warehouse import LoadInterrupted, Warehouse
 from starload.session import shared_folder
@@ -110,6 +110,12 @@ def test_lookback_adds_exactly_the_late_lines(spark, wh, src):
     days = src.extract_days()
     w = Warehouse(spark, f"{shared_folder(spark)}/test-lookback")
     run_cycle(w, src, days, LoadSettings(lookback=True))
+    shared = Warehouse(spark, f"{shared_folder(spark)}/test-lookback-shared")
+    for d in days:
+        load_facts(shared, src, d, LoadSettings(lookback=True), dims=wh)
+    assert sorted(map(tuple, shared.facts().select(*FACT_COLUMNS, "LoadDay").collect())) == sorted(
+        map(tuple, w.facts().select(*FACT_COLUMNS, "LoadDay").collect())
+    )
     base = {r[0] for r in wh.facts().select("SalesOrderDetailID").collect()}
     more = {r[0]: r[1] for r in w.facts().select("SalesOrderDetailID", "LoadDay").collect()}
     assert base <= set(more)
