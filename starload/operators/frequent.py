@@ -11,14 +11,21 @@ are then summed with a ``groupBy``.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Ship these small helpers with each task by value, so executors need only
+# pandas, not this package, on their Python path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _prune(counts: pd.Series, k: int) -> pd.Series:
     if len(counts) <= k:
         return counts
