@@ -491,6 +491,11 @@ def products_without_model_sales(spark: SparkSession, source_dir: str) -> DataFr
     return audits.products_without_model_sales(src, _days(src))
 
 
+def deferred_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines dated after the latest fact load, per order day: the next load's backlog."""
+    return audits.deferred_order_lines(Sources(spark, source_dir), loaded_warehouse(spark, source_dir))
+
+
 def as_of_key_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.as_of_keys(loaded_warehouse(spark, source_dir))
 

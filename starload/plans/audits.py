@@ -297,3 +297,24 @@ def point_in_time(history: DataFrame, as_of_keys: list[int], spec: DimensionSpec
             for k in as_of_keys
         ]
     )
+
+
+def deferred_order_lines(src: Sources, wh: Warehouse) -> DataFrame:
+    """Lines dated after the latest fact load, waiting for the next load, per order day.
+
+    They are already in the sources but outside every loaded window; the next
+    incremental load picks up those entered by the end of its day.
+    """
+    last = wh.last_load("FactSales")
+    header = src.valid("sales_order_header")
+    if last is not None:
+        from starload.functions.dates import day_of
+
+        header = header.where(F.col("order_date") > F.lit(midnight(day_of(last))))
+    lines = src.valid("sales_order_detail").select("sales_order_id", "sales_order_detail_id", "line_total")
+    joined = lines.join(header, "sales_order_id").dropDuplicates(["sales_order_id", "sales_order_detail_id"])
+    return joined.groupBy(F.to_date("order_date").alias("OrderDay")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.countDistinct("sales_order_id").alias("orders"),
+        F.sum(F.col("line_total").cast("double")).alias("revenue"),
+    )
