@@ -102,7 +102,7 @@ class Warehouse:
     def _read_rows(self, name: str) -> list[tuple]:
         if name not in self._cache:
             try:
-                reader = self.spark.read.schema(_REGISTRY_SCHEMA)
+                reader = self.spark.read.schema(_REGISTRY_SCHEMA).option("recursiveFileLookup", "true")
                 self._cache[name] = [tuple(r) for r in reader.parquet(self._registry_path(name)).collect()]
             except AnalysisException:
                 self._cache[name] = []
@@ -127,8 +127,10 @@ class Warehouse:
             dt.datetime.now(),
         )
         with self._lock:
-            self.spark.createDataFrame([row], _REGISTRY_SCHEMA).coalesce(1).write.mode("append").parquet(
-                self._registry_path(name)
+            # Each row gets its own folder, so appends from separate jobs or
+            # processes never share a commit folder.
+            self.spark.createDataFrame([row], _REGISTRY_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
+                f"{self._registry_path(name)}/{uuid.uuid4().hex}"
             )
             self._read_rows(name).append(row)
 
@@ -153,7 +155,8 @@ class Warehouse:
     def load_log(self) -> DataFrame:
         """The load log: one row per logged table and load day."""
         try:
-            log = self.spark.read.schema(_REGISTRY_SCHEMA).parquet(self._registry_path("LogUpdate"))
+            reader = self.spark.read.schema(_REGISTRY_SCHEMA).option("recursiveFileLookup", "true")
+            log = reader.parquet(self._registry_path("LogUpdate"))
         except AnalysisException:
             log = self.spark.createDataFrame([], _REGISTRY_SCHEMA)
         return log.select("Table", "LastLoadDate").distinct()

@@ -7,7 +7,7 @@ import os
 import pandas as pd
 import pytest
 
-from starload.functions.dates import OPEN_KEY, key_of
+from starload.functions.dates import key_of
 from starload.plans import audits, reports
 from starload.plans.loads import run_cycle
 from starload.plans.warehouse import Warehouse
