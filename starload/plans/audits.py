@@ -248,35 +248,42 @@ def refresh_again_differences(
 def as_of_keys(wh: Warehouse) -> DataFrame:
     """Surrogate keys of the versions valid on each fact's order day.
 
-    Equi-join on the business identity with the validity range as a join
-    condition; versions of one identity never overlap, so at most one matches.
-    When none covers the day, the identity's earliest version is used.
+    One chain of left joins over the fact rows: per dimension, an equi-join
+    on the business identity with the validity range as join condition
+    (versions of one identity never overlap, so at most one matches), then the
+    identity's earliest version as fallback (one row per identity). The fact
+    rows are read once and never re-joined to themselves.
     """
-    facts = wh.facts()
-
-    def resolve(dim_name: str, fact_ident: list[str], dim_ident: list[str], key: str) -> DataFrame:
-        versions = wh.dimension(dim_name).select(*[F.col(c).alias(f"v_{c}") for c in dim_ident], key, "ValidFrom", "ValidTo")
-        ident_on = [F.col(f) == F.col(f"v_{d}") for f, d in zip(fact_ident, dim_ident)]
-        covering = facts.select("SalesOrderDetailID", "D_ID", *fact_ident).join(
-            versions,
-            reduce(lambda a, b: a & b, ident_on) & (F.col("ValidFrom") <= F.col("D_ID")) & (F.col("D_ID") <= F.col("ValidTo")),
-            "left",
-        ).select("SalesOrderDetailID", *fact_ident, F.col(key).alias("_covering"))
-        earliest = versions.groupBy(*[f"v_{d}" for d in dim_ident]).agg(
-            F.min_by(key, "ValidFrom").alias("_earliest")
+    f = wh.facts().select(
+        "SalesOrderDetailID", "D_ID", "C_ID", "P_ID", "T_ID", "CustomerID", "CustomerType", "ProductID", "TerritoryID"
+    )
+    lookups = [
+        ("DimCustomer", ["CustomerID", "CustomerType"], ["CustomerID", "Type"], "C_ID"),
+        ("DimProduct", ["ProductID"], ["ProductID"], "P_ID"),
+        ("DimTerritory", ["TerritoryID"], ["TerritoryID"], "T_ID"),
+    ]
+    for dim_name, fact_ident, dim_ident, key in lookups:
+        versions = wh.dimension(dim_name).select(
+            *[F.col(c).alias(f"v_{c}") for c in dim_ident],
+            F.col(key).alias("_covering"),
+            F.col("ValidFrom").alias("_from"),
+            F.col("ValidTo").alias("_to"),
         )
-        earliest_on = reduce(lambda a, b: a & b, [F.col(f) == F.col(f"v_{d}") for f, d in zip(fact_ident, dim_ident)])
-        return covering.join(earliest, earliest_on, "left").select(
-            "SalesOrderDetailID", F.coalesce("_covering", "_earliest").alias(f"{key}_as_of")
+        on = reduce(lambda a, b: a & b, [F.col(fc) == F.col(f"v_{dc}") for fc, dc in zip(fact_ident, dim_ident)])
+        covering = on & (F.col("_from") <= F.col("D_ID")) & (F.col("D_ID") <= F.col("_to"))
+        f = f.join(versions, covering, "left").drop(*[f"v_{c}" for c in dim_ident], "_from", "_to")
+        earliest = (
+            wh.dimension(dim_name)
+            .groupBy(*[F.col(c).alias(f"e_{c}") for c in dim_ident])
+            .agg(F.min_by(key, "ValidFrom").alias("_earliest"))
         )
-
-    c = resolve("DimCustomer", ["CustomerID", "CustomerType"], ["CustomerID", "Type"], "C_ID")
-    p = resolve("DimProduct", ["ProductID"], ["ProductID"], "P_ID")
-    t = resolve("DimTerritory", ["TerritoryID"], ["TerritoryID"], "T_ID")
-    out = facts.select("SalesOrderDetailID", "C_ID", "P_ID", "T_ID").join(c, "SalesOrderDetailID").join(
-        p, "SalesOrderDetailID"
-    ).join(t, "SalesOrderDetailID")
-    return out.select(
+        on = reduce(lambda a, b: a & b, [F.col(fc) == F.col(f"e_{dc}") for fc, dc in zip(fact_ident, dim_ident)])
+        f = (
+            f.join(earliest, on, "left")
+            .withColumn(f"{key}_as_of", F.coalesce("_covering", "_earliest"))
+            .drop(*[f"e_{c}" for c in dim_ident], "_covering", "_earliest")
+        )
+    return f.select(
         "SalesOrderDetailID",
         "C_ID_as_of",
         "P_ID_as_of",

@@ -51,5 +51,6 @@ def code_fingerprint() -> str:
 
 def work_folder(spark: SparkSession, source_dir: str, name: str) -> str:
     """Folder for outputs derived from ``source_dir`` by this code version."""
-    digest = hashlib.sha1(f"{os.path.abspath(source_dir)}|{code_fingerprint()}".encode()).hexdigest()[:16]
+    location = source_dir if "://" in source_dir else os.path.abspath(source_dir)
+    digest = hashlib.sha1(f"{location}|{code_fingerprint()}".encode()).hexdigest()[:16]
     return f"{shared_folder(spark)}/starload/{digest}/{name}"

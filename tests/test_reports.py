@@ -185,3 +185,26 @@ def test_incremental_windows(star):
         previous = dt.datetime.combine(day, dt.time())
     late = audits.late_order_lines(src, days).toPandas()
     assert not set(late["SalesOrderDetailID"]) & set(facts["SalesOrderDetailID"])
+
+
+def test_as_of_keys_match_a_scan_of_versions(star):
+    _, wh, facts, dims = star
+    got = audits.as_of_keys(wh).toPandas().set_index("SalesOrderDetailID")
+    assert len(got) == len(facts)
+    lookups = [
+        ("DimCustomer", ["CustomerID", "CustomerType"], ["CustomerID", "Type"], "C_ID"),
+        ("DimProduct", ["ProductID"], ["ProductID"], "P_ID"),
+        ("DimTerritory", ["TerritoryID"], ["TerritoryID"], "T_ID"),
+    ]
+    for name, fact_ident, dim_ident, key in lookups:
+        by_ident = {}
+        for r in dims[name].to_dict("records"):
+            by_ident.setdefault(tuple(r[c] for c in dim_ident), []).append(r)
+        for line in facts.to_dict("records"):
+            versions = by_ident[tuple(line[c] for c in fact_ident)]
+            covering = [v[key] for v in versions if v["ValidFrom"] <= line["D_ID"] <= v["ValidTo"]]
+            expected = covering[0] if covering else min(versions, key=lambda v: v["ValidFrom"])[key]
+            row = got.loc[line["SalesOrderDetailID"]]
+            assert row[f"{key}_as_of"] == expected
+            moved = {"C_ID": "customer_moved", "P_ID": "product_moved", "T_ID": "territory_moved"}[key]
+            assert bool(row[moved]) == (expected != line[key])
