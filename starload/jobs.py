@@ -608,12 +608,12 @@ def stream_late_order_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_dimension_upserts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Customer history after applying every account extract as a stream of upserts.
+    """Customer history after applying account and person edits as a stream of upserts.
 
     Starts from the first-loaded customer dimension; members are never closed
     by a micro-batch.
     """
-    from starload.streaming.dimensions import CustomerUpserts
+    from starload.streaming.dimensions import CustomerUpserts, customer_edits
     from starload.streaming.facts import table_stream
 
     src = Sources(spark, source_dir)
@@ -621,9 +621,11 @@ def stream_dimension_upserts(spark: SparkSession, source_dir: str) -> DataFrame:
     folder = work_folder(spark, source_dir, "stream-upserts")
     handler = CustomerUpserts(src, Warehouse(spark, f"{folder}/history"))
     handler.seed(wh.dimension("DimCustomer", key_of(day)))
+    edits = customer_edits(
+        src, table_stream(spark, source_dir, "customer_account"), table_stream(spark, source_dir, "person")
+    )
     query = (
-        table_stream(spark, source_dir, "customer_account")
-        .writeStream.foreachBatch(handler)
+        edits.writeStream.foreachBatch(handler)
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(availableNow=True)
         .start()

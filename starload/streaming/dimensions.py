@@ -1,9 +1,11 @@
-"""Customer history kept up to date from a stream of account edits.
+"""Customer history kept up to date from streams of account and person edits.
 
-Each micro-batch holds edited account rows. They are staged with the people,
+Each micro-batch holds (customer id, extract day) pairs touched by an edit:
+an edited account directly, an edited person through the accounts of that
+extract that point to it. The touched accounts are restaged with the people,
 stores and territories of their extract and applied as upserts: new members
-open a version and changed members close the old one and open a new one.
-A micro-batch is not a full snapshot, so members it does not mention stay
+open a version and changed members close the old one and open a new one. A
+micro-batch is not a full snapshot, so members it does not mention stay
 open. The history is written as one unit per batch and logged under the
 batch id, so a replayed batch is applied once.
 """
@@ -18,7 +20,7 @@ from starload.operators.scd2 import scd2_merge, split_snapshot
 from starload.plans.star import CUSTOMER
 from starload.plans.staging import stage_customers
 from starload.plans.warehouse import Unit, Warehouse
-from starload.sources.extracts import Sources, missing_required
+from starload.sources.extracts import Sources
 
 
 def _part():
@@ -45,7 +47,7 @@ class CustomerUpserts:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.history.is_logged(self.TABLE, batch_id):
             return
-        edits = batch.where(~missing_required("customer_account")).persist()
+        edits = batch.where(F.col("customer_id").isNotNull() & F.col("extract_date").isNotNull()).persist()
         try:
             last = self.history.last_unit(self.TABLE)
             # Closed versions stay in earlier units; this batch writes what it
@@ -55,7 +57,8 @@ class CustomerUpserts:
             # One row per extract day in the batch: a handful of values.
             days = sorted(r[0] for r in edits.select("extract_date").distinct().collect())
             for day in days:
-                accounts = edits.where(F.col("extract_date") == F.lit(day)).drop("extract_date").distinct()
+                touched = edits.where(F.col("extract_date") == F.lit(day)).select("customer_id").distinct()
+                accounts = self.src.extract("customer_account", day).join(touched, "customer_id", "left_semi")
                 members, _ = split_snapshot(stage_customers(self.src, day, accounts), CUSTOMER)
                 history = scd2_merge(history, members, CUSTOMER, day, after=after, close_missing=False)
                 history = history.checkpoint()
@@ -67,3 +70,19 @@ class CustomerUpserts:
         finally:
             edits.unpersist()
         self.history.commit(Unit(self.TABLE, batch_id, run, w.kept, 0, None, w.max_key, w.closed))
+
+
+def customer_edits(src: Sources, accounts: DataFrame, people: DataFrame) -> DataFrame:
+    """(customer id, extract day) pairs touched by streamed account or person edits.
+
+    Person edits reach customers through a stream-static join with the
+    account extracts.
+    """
+    from_accounts = accounts.select("customer_id", "extract_date")
+    links = src.valid("customer_account").select(
+        "customer_id", F.col("person_id").alias("business_entity_id"), "extract_date"
+    )
+    from_people = people.select("business_entity_id", "extract_date").join(
+        links, ["business_entity_id", "extract_date"]
+    ).select("customer_id", "extract_date")
+    return from_accounts.unionByName(from_people)

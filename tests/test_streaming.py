@@ -62,3 +62,23 @@ def test_upserts_never_close_a_member(spark, source):
     closed_ids = {(r["CustomerID"], r["Type"]) for r in rows if r["ValidTo"] != 99991231}
     open_ids = {(r["CustomerID"], r["Type"]) for r in rows if r["ValidTo"] == 99991231}
     assert closed_ids <= open_ids
+
+
+def test_upserts_end_with_the_last_extract_values(spark, source):
+    from starload.operators.scd2 import split_snapshot
+    from starload.plans.star import CUSTOMER, STAGERS
+
+    src = Sources(spark, source)
+    last = src.extract_days()[-1]
+    members, _ = split_snapshot(STAGERS["DimCustomer"](src, last), CUSTOMER)
+    expected = {
+        (r["CustomerID"], r["Type"]): (r["Name"].rstrip(" ").lower(), r["TerritoryName"].rstrip(" ").lower())
+        for r in members.collect()
+    }
+    history = jobs.stream_dimension_upserts(spark, source).where(F.col("ValidTo") == 99991231)
+    current = {
+        (r["CustomerID"], r["Type"]): (r["Name"].rstrip(" ").lower(), r["TerritoryName"].rstrip(" ").lower())
+        for r in history.collect()
+    }
+    for ident, values in expected.items():
+        assert current[ident] == values
