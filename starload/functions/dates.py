@@ -90,3 +90,14 @@ def previous_day_key(day: dt.date) -> int:
 
 def midnight(day: dt.date) -> dt.datetime:
     return dt.datetime(day.year, day.month, day.day)
+
+
+def ntz(value: dt.datetime | dt.date) -> Column:
+    """A timestamp-without-zone literal.
+
+    Built from text, so it means the same wall-clock time whatever the time
+    zones of the Python process and the Spark session.
+    """
+    if not isinstance(value, dt.datetime):
+        value = midnight(value)
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.functions.dates import key_of, midnight
+from starload.functions.dates import day_of, key_of, midnight, ntz
 from starload.operators.checks import (
     check_foreign_keys,
     check_max_length,
@@ -101,7 +101,7 @@ def covering_load_day(ts: Column, load_days: list[dt.date]) -> Column:
     """Key of the first load day whose window ``(previous day, day]`` holds ``ts``."""
     out = F.lit(None).cast("int")
     for day in reversed(load_days):
-        out = F.when(ts <= F.lit(midnight(day)), F.lit(key_of(day))).otherwise(out)
+        out = F.when(ts <= ntz(day), F.lit(key_of(day))).otherwise(out)
     return out
 
 
@@ -315,9 +315,7 @@ def deferred_order_lines(src: Sources, wh: Warehouse) -> DataFrame:
     last = wh.last_load("FactSales")
     header = src.valid("sales_order_header")
     if last is not None:
-        from starload.functions.dates import day_of
-
-        header = header.where(F.col("order_date") > F.lit(midnight(day_of(last))))
+        header = header.where(F.col("order_date") > ntz(day_of(last)))
     lines = src.valid("sales_order_detail").select("sales_order_id", "sales_order_detail_id", "line_total")
     joined = lines.join(header, "sales_order_id").dropDuplicates(["sales_order_id", "sales_order_detail_id"])
     return joined.groupBy(F.to_date("order_date").alias("OrderDay")).agg(

@@ -17,7 +17,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.functions.dates import OPEN_KEY, key_of, midnight
+from starload.functions.dates import OPEN_KEY, key_of, midnight, ntz
 from starload.operators.calendar import CalendarSpec, calendar_dimension, calendar_key
 from starload.operators.checks import first_failure
 from starload.operators.lookup import key_lookup, one_row_per_key
@@ -203,8 +203,8 @@ def fact_lines(
     if watermark is None or not lookback:
         return order_lines(src, day, watermark, end)
     previous_end = watermark + dt.timedelta(days=1)
-    late = (F.col("order_date") <= F.lit(watermark)) & (F.col("modified_date") >= F.lit(previous_end))
-    on_time = F.col("order_date") > F.lit(watermark)
+    late = (F.col("order_date") <= ntz(watermark)) & (F.col("modified_date") >= ntz(previous_end))
+    on_time = F.col("order_date") > ntz(watermark)
     return order_lines(src, day, None, end).where(on_time | late)
 
 

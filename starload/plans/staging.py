@@ -102,7 +102,7 @@ def stage_employees(src: Sources, day: dt.date) -> DataFrame:
     people = src.extract("person", day).select(
         "business_entity_id", "first_name", "last_name"
     )
-    as_of = F.lit(dates.midnight(day)).cast("timestamp_ntz")
+    as_of = dates.ntz(day)
 
     def years_since(d: str):
         return dates.elapsed_years(dates.hours_between(F.col(d).cast("timestamp_ntz"), as_of))
@@ -133,11 +133,11 @@ def order_lines(
     """
     visible_until = entered_before or dates.midnight(through + dt.timedelta(days=1))
     header = src.valid("sales_order_header").where(
-        (F.col("order_date") <= F.lit(dates.midnight(through)))
-        & (F.col("modified_date") < F.lit(visible_until))
+        (F.col("order_date") <= dates.ntz(through))
+        & (F.col("modified_date") < dates.ntz(visible_until))
     )
     if after is not None:
-        header = header.where(F.col("order_date") > F.lit(after))
+        header = header.where(F.col("order_date") > dates.ntz(after))
     return lines_of(src, header)
 
 
