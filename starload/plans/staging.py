@@ -12,10 +12,27 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pyspark.sql import types as T
+
 from starload.functions import dates
 from starload.functions.text import full_name
+from starload.operators.conform import conform
 from starload.sources.extracts import Sources
 
+# Columns of the customer stage table.
+CUSTOMER_STAGE = T.StructType(
+    [
+        T.StructField("CustomerID", T.LongType()),
+        T.StructField("Type", T.StringType()),
+        T.StructField("FirstName", T.StringType()),
+        T.StructField("LastName", T.StringType()),
+        T.StructField("StoreName", T.StringType()),
+        T.StructField("Name", T.StringType()),
+        T.StructField("CountryCode", T.StringType()),
+        T.StructField("TerritoryName", T.StringType()),
+    ]
+)
+
 
 def stage_territories(src: Sources, day: dt.date) -> DataFrame:
     t = src.extract("sales_territory", day)
@@ -59,7 +76,6 @@ def stage_customers(src: Sources, day: dt.date, accounts: DataFrame | None = Non
         F.when(no_name, F.lit("ST")).otherwise(F.lit("IN")).alias("Type"),
         "FirstName",
         "LastName",
-        F.lit(None).cast("string").alias("StoreName"),
         F.when(~no_name, full_name(F.col("FirstName"), F.col("LastName"))).alias("Name"),
         "CountryCode",
         "TerritoryName",
@@ -67,14 +83,14 @@ def stage_customers(src: Sources, day: dt.date, accounts: DataFrame | None = Non
     store_rows = located.join(stores, "store_id").select(
         F.col("customer_id").alias("CustomerID"),
         F.lit("ST").alias("Type"),
-        F.lit(None).cast("string").alias("FirstName"),
-        F.lit(None).cast("string").alias("LastName"),
         "StoreName",
         F.col("StoreName").alias("Name"),
         "CountryCode",
         "TerritoryName",
     )
-    return person_rows.unionByName(store_rows)
+    # Two row shapes into one stage table: each is fitted to the stage schema,
+    # the columns it lacks becoming nulls.
+    return conform(person_rows, CUSTOMER_STAGE).unionByName(conform(store_rows, CUSTOMER_STAGE))
 
 
 def stage_products(src: Sources, day: dt.date) -> DataFrame:

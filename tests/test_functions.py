@@ -104,3 +104,17 @@ def test_key_helpers(spark):
     df = spark.createDataFrame([(20240229,), (20240300,), (99991231,)], "k int")
     got = [r[0] for r in df.select(dates.key_to_date(F.col("k"))).collect()]
     assert got == [dt.date(2024, 2, 29), None, dt.date(9999, 12, 31)]
+
+
+def test_conform_casts_pads_and_orders(spark):
+    from pyspark.sql import types as T
+
+    from starload.operators.conform import conform
+
+    schema = T.StructType(
+        [T.StructField("id", T.LongType()), T.StructField("name", T.StringType()), T.StructField("n", T.IntegerType())]
+    )
+    df = spark.createDataFrame([("7", "x", 1)], "n string, extra string, id string")
+    out = conform(df, schema)
+    assert out.schema == schema
+    assert [tuple(r) for r in out.collect()] == [(1, None, 7)]
