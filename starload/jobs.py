@@ -18,8 +18,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.functions.dates import OPEN_KEY, key_of, previous_day_key
+from starload.functions.dates import key_of, previous_day_key
 from starload.operators import keys
+from starload.operators.lookup import current_versions
 from starload.operators.scd2 import enable_history, scd2_merge_compat, snapshot_diff, split_snapshot
 from starload.plans import audits, reports
 from starload.plans.loads import (
@@ -227,7 +228,7 @@ def versions_closed_on(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def current_dimension_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     history = loaded_warehouse(spark, source_dir).dimension("DimCustomer")
-    return history.where(F.col("ValidTo") == OPEN_KEY).select(
+    return current_versions(history).select(
         "C_ID", "CustomerID", "Type", "Name", "CountryCode", "TerritoryName", "ValidFrom"
     )
 

@@ -34,14 +34,16 @@ def missing_required(table: str) -> Column:
 class Sources:
     """Validated source tables of one source folder.
 
-    Nothing is cached: every accessor returns a lazy plan whose filters reach
-    the parquet scan, so a per-extract read touches only that extract's row
-    groups when the files are sorted or partitioned by ``extract_date``.
+    Only the short list of extract days is kept; every accessor returns a
+    lazy plan whose filters reach the parquet scan, so a per-extract read
+    touches only that extract's row groups when the files are sorted or
+    partitioned by ``extract_date``.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark = spark
         self.source_dir = source_dir
+        self._days: list[dt.date] | None = None
 
     def raw(self, table: str) -> DataFrame:
         return read_source(self.spark, self.source_dir, table)
@@ -68,8 +70,10 @@ class Sources:
         Read from the territory extract, which is tiny and present on every
         extract day; the result has one value per extract.
         """
-        rows = self.valid("sales_territory").select("extract_date").distinct().collect()
-        return sorted(r[0] for r in rows)
+        if self._days is None:
+            rows = self.valid("sales_territory").select("extract_date").distinct().collect()
+            self._days = sorted(r[0] for r in rows)
+        return list(self._days)
 
 
 def validation_report(spark: SparkSession, source_dir: str) -> DataFrame:
