@@ -165,17 +165,22 @@ def dimension_keys(wh: Warehouse, day_key: int) -> dict[str, DataFrame]:
 
 
 def resolve_fact_keys(
-    staged: DataFrame, keys: dict[str, DataFrame], calendar: CalendarSpec, load_day_key: int | None
+    staged: DataFrame,
+    keys: dict[str, DataFrame],
+    calendar: CalendarSpec,
+    load_day_key: int | None,
+    by: tuple[str, ...] = (),
 ) -> DataFrame:
     """Surrogate keys, quarantine reason and load day of staged fact lines.
 
     Four left joins against one row per business key keep the line count; the
     date key is a projection (see :func:`calendar_key`). An unmatched seller
-    leaves ``E_ID`` and ``EmployeeID`` null without rejecting the line.
+    leaves ``E_ID`` and ``EmployeeID`` null without rejecting the line. With
+    ``by`` columns, key tables of several load days are matched on them too.
     """
     f = staged
     for business_key, k in keys.items():
-        f = key_lookup(f, k, business_key, business_key)
+        f = f.join(k, [business_key, *by], "left") if by else key_lookup(f, k, business_key, business_key)
     f = f.withColumns(
         {
             "D_ID": calendar_key(F.col("OrderDate"), calendar),

@@ -170,20 +170,25 @@ def lines_of(src: Sources, headers: DataFrame) -> DataFrame:
     return detail.join(headers, "sales_order_id").dropDuplicates(["sales_order_id", "sales_order_detail_id"])
 
 
-def stage_fact_lines(lines: DataFrame, src: Sources, product_day: dt.date) -> DataFrame:
+def product_costs(src: Sources, day: dt.date) -> DataFrame:
+    """Standard cost per product of extract ``day``, one row per product."""
+    return src.extract("product", day).groupBy("product_id").agg(F.max("standard_cost").alias("standard_cost"))
+
+
+def stage_fact_lines(
+    lines: DataFrame, src: Sources, product_day: dt.date, costs: DataFrame | None = None, by: tuple[str, ...] = ()
+) -> DataFrame:
     """Measures of order lines priced with the standard cost of extract ``product_day``.
 
     Profit is computed in decimals and only then turned into a double; it may
     be negative. Lines of products missing from the extract drop out. Costs
-    are reduced to one row per product so a line never multiplies.
+    hold one row per product (and ``by`` columns), so a line never multiplies.
+    ``costs`` may supply costs of several extracts tagged by the ``by``
+    columns, which the lines carry too; the ``by`` columns are kept.
     """
-    cost = (
-        src.extract("product", product_day)
-        .groupBy("product_id")
-        .agg(F.max("standard_cost").alias("standard_cost"))
-    )
+    cost = costs if costs is not None else product_costs(src, product_day)
     profit = F.col("line_total") - F.col("order_qty").cast("decimal(10,0)") * F.col("standard_cost")
-    return lines.join(cost, "product_id").select(
+    return lines.join(cost, ["product_id", *by]).select(
         F.col("sales_order_detail_id").alias("SalesOrderDetailID"),
         F.col("customer_id").alias("CustomerID"),
         F.col("product_id").alias("ProductID"),
@@ -193,6 +198,7 @@ def stage_fact_lines(lines: DataFrame, src: Sources, product_day: dt.date) -> Da
         F.col("line_total").cast("double").alias("Total"),
         profit.cast("double").alias("Profit"),
         F.col("order_qty").cast("int").alias("Quantity"),
+        *by,
     )
 
 

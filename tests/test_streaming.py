@@ -82,3 +82,37 @@ def test_upserts_end_with_the_last_extract_values(spark, source):
     }
     for ident, values in expected.items():
         assert current[ident] == values
+
+
+def test_single_pass_batch_equals_one_branch_per_load_day(spark, source):
+    """The micro-batch plan (one join, costs and keys tagged by day) against
+    separate per-day branches with that day's costs and keys."""
+    from functools import reduce
+
+    from pyspark.sql import DataFrame
+
+    from starload.functions.dates import key_of
+    from starload.plans.loads import CalendarSpec, dimension_keys, resolve_fact_keys
+    from starload.plans.staging import lines_of, stage_fact_lines
+    from starload.plans.warehouse import Warehouse
+    from starload.session import shared_folder
+    from starload.streaming.facts import StreamedFactLoad, in_force_day
+
+    src = Sources(spark, source)
+    days = src.extract_days()
+    dims = jobs.loaded_warehouse(spark, source)
+    headers = src.raw("sales_order_header")
+    handler = StreamedFactLoad(dims, src, Warehouse(spark, f"{shared_folder(spark)}/unused-sink"), days)
+    single = handler.lines(headers)
+
+    valid = src.valid("sales_order_header").withColumn("_in_force", in_force_day(F.col("modified_date"), days))
+    branches = []
+    for day in days:
+        lines = lines_of(src, valid.where(F.col("_in_force") == key_of(day)).drop("_in_force"))
+        staged = stage_fact_lines(lines, src, day)
+        branches.append(resolve_fact_keys(staged, dimension_keys(dims, key_of(day)), CalendarSpec(), None))
+    separate = reduce(DataFrame.unionByName, branches)
+    cols = separate.columns
+    assert sorted(map(tuple, single.select(*cols).collect()), key=repr) == sorted(
+        map(tuple, separate.collect()), key=repr
+    )
