@@ -33,9 +33,9 @@ from starload.plans.loads import (
     resolve_fact_keys,
     run_cycle,
 )
-from starload.plans.star import DIMENSIONS, REFRESH_ORDER, STAGERS
 from starload.plans import staging
-from starload.plans.staging import order_lines, stage_fact_lines, stage_products
+from starload.plans.star import DIMENSIONS, REFRESH_ORDER, STAGERS
+from starload.plans.staging import stage_products
 from starload.plans.warehouse import LoadInterrupted, Warehouse
 from starload.session import work_folder
 from starload.sources.extracts import Sources, source_quarantine, validation_report
@@ -377,14 +377,22 @@ def reconcile_incremental_with_full_load(spark: SparkSession, source_dir: str) -
     src = Sources(spark, source_dir)
     days = _days(src)
     wh = loaded_warehouse(spark, source_dir)
-    parts = []
-    previous = None
-    for d in days:
-        staged = stage_fact_lines(order_lines(src, d, previous), src, d)
-        keyed = resolve_fact_keys(staged, dimension_keys(wh, key_of(d)), LoadSettings().calendar, key_of(d))
-        parts.append(keyed.where(F.col("reason").isNull()))
-        previous = dt.datetime(d.year, d.month, d.day)
-    full = reduce(DataFrame.unionByName, parts)
+    # One pass over the order lines for all windows; costs and keys of each
+    # load day are tagged with the day and matched on it.
+    staged = staging.stage_fact_lines(
+        staging.windowed_lines(src, days),
+        src,
+        days[0],
+        costs=staging.tagged_by_day([(d, staging.product_costs(src, d)) for d in days]),
+        by=("_load_day",),
+    )
+    per_day = [dimension_keys(wh, key_of(d)) for d in days]
+    keys = {
+        business_key: staging.tagged_by_day([(d, k[business_key]) for d, k in zip(days, per_day)])
+        for business_key in per_day[0]
+    }
+    keyed = resolve_fact_keys(staged, keys, LoadSettings().calendar, None, by=("_load_day",))
+    full = keyed.where(F.col("reason").isNull()).withColumn("LoadDay", F.col("_load_day"))
 
     def sums(df: DataFrame, side: str) -> DataFrame:
         return df.groupBy("LoadDay").agg(

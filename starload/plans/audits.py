@@ -5,10 +5,10 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.functions.dates import day_of, key_of, midnight, ntz
+from starload.functions.dates import day_of, ntz
 from starload.operators.checks import (
     check_foreign_keys,
     check_max_length,
@@ -18,7 +18,14 @@ from starload.operators.checks import (
 )
 from starload.operators.scd2 import DimensionSpec, scd2_merge, split_snapshot
 from starload.plans.star import DIMENSIONS, STAGERS
-from starload.plans.staging import order_lines, stage_fact_lines, stage_products
+from starload.plans.staging import (
+    covering_load,
+    product_costs,
+    stage_fact_lines,
+    stage_products,
+    tagged_by_day,
+    windowed_lines,
+)
 from starload.plans.warehouse import Warehouse
 from starload.sources.extracts import Sources
 
@@ -97,14 +104,6 @@ def text_max_length(wh: Warehouse) -> DataFrame:
     )
 
 
-def covering_load_day(ts: Column, load_days: list[dt.date]) -> Column:
-    """Key of the first load day whose window ``(previous day, day]`` holds ``ts``."""
-    out = F.lit(None).cast("int")
-    for day in reversed(load_days):
-        out = F.when(ts <= ntz(day), F.lit(key_of(day))).otherwise(out)
-    return out
-
-
 def late_order_lines(src: Sources, load_days: list[dt.date]) -> DataFrame:
     """Lines whose order was entered after the load covering its date had run.
 
@@ -112,7 +111,7 @@ def late_order_lines(src: Sources, load_days: list[dt.date]) -> DataFrame:
     dated on or before the next watermark, so no later load picks them up.
     """
     header = src.valid("sales_order_header").withColumn(
-        "missed_load", covering_load_day(F.col("order_date"), load_days)
+        "missed_load", covering_load(F.col("order_date"), load_days)
     )
     ran_at = F.to_timestamp_ntz(F.date_add(F.to_date(F.col("missed_load").cast("string"), "yyyyMMdd"), 1))
     late = header.where(F.col("missed_load").isNotNull() & (F.col("modified_date") >= ran_at))
@@ -204,25 +203,35 @@ def ambiguous_customer_lookups(first_stage: DataFrame, first_customers: DataFram
 
 
 def products_without_model_sales(src: Sources, load_days: list[dt.date]) -> DataFrame:
-    parts = []
-    previous = None
-    for d in load_days:
-        lines = stage_fact_lines(order_lines(src, d, previous), src, d)
-        models = src.extract("product_model", d).select("product_model_id").distinct()
-        no_model = (
-            src.extract("product", d)
-            .join(models, "product_model_id", "left_anti")
-            .select(F.col("product_id").alias("ProductID"))
-            .distinct()
-        )
-        parts.append(
-            lines.join(no_model, "ProductID")
-            .groupBy("ProductID")
-            .agg(F.count(F.lit(1)).alias("lines"), F.sum("Total").alias("revenue"))
-            .select(F.lit(key_of(d)).alias("LoadDay"), "ProductID", "lines", "revenue")
-        )
-        previous = midnight(d)
-    return _union(parts)
+    """Per load window: lines of products whose model is null or missing from that extract.
+
+    All windows in one pass over the order lines; the products without a
+    model of each extract are tagged with their day and matched on it.
+    """
+    lines = stage_fact_lines(
+        windowed_lines(src, load_days),
+        src,
+        load_days[0],
+        costs=tagged_by_day([(d, product_costs(src, d)) for d in load_days]),
+        by=("_load_day",),
+    )
+    no_model = tagged_by_day(
+        [
+            (
+                d,
+                src.extract("product", d)
+                .join(src.extract("product_model", d).select("product_model_id").distinct(), "product_model_id", "left_anti")
+                .select(F.col("product_id").alias("ProductID"))
+                .distinct(),
+            )
+            for d in load_days
+        ]
+    )
+    return (
+        lines.join(no_model, ["ProductID", "_load_day"])
+        .groupBy(F.col("_load_day").alias("LoadDay"), "ProductID")
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("Total").alias("revenue"))
+    )
 
 
 def refresh_again_differences(

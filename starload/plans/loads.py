@@ -189,7 +189,7 @@ def resolve_fact_keys(
         }
     )
     return f.withColumn("reason", first_failure(fact_checks())).select(
-        *FACT_COLUMNS, *FACT_IDENTITY, "LoadDay", "reason"
+        *FACT_COLUMNS, *FACT_IDENTITY, "LoadDay", "reason", *by
     )
 
 

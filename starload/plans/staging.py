@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pyspark.sql import types as T
@@ -170,6 +170,36 @@ def lines_of(src: Sources, headers: DataFrame) -> DataFrame:
     return detail.join(headers, "sales_order_id").dropDuplicates(["sales_order_id", "sales_order_detail_id"])
 
 
+def covering_load(ts: Column, load_days: list[dt.date]) -> Column:
+    """Key of the first load day whose window ``(previous day, day]`` holds ``ts``."""
+    out = F.lit(None).cast("int")
+    for day in reversed(load_days):
+        out = F.when(ts <= dates.ntz(day), F.lit(dates.key_of(day))).otherwise(out)
+    return out
+
+
+def windowed_lines(src: Sources, load_days: list[dt.date]) -> DataFrame:
+    """Lines of every load window in one pass, tagged with ``_load_day``.
+
+    Each order belongs to the load whose window holds its date and is kept
+    when it was entered by the end of that load day, the rule each load
+    applies on its own. The detail table is joined once for all windows.
+    """
+    header = src.valid("sales_order_header").withColumn("_load_day", covering_load(F.col("order_date"), load_days))
+    ran_at = F.to_timestamp_ntz(F.date_add(F.to_date(F.col("_load_day").cast("string"), "yyyyMMdd"), 1))
+    visible = header.where(F.col("_load_day").isNotNull() & (F.col("modified_date") < ran_at))
+    return lines_of(src, visible)
+
+
+def tagged_by_day(frames: list[tuple[dt.date, DataFrame]], column: str = "_load_day") -> DataFrame:
+    """Per-day tables as one table with the day key in ``column``."""
+    parts = [df.withColumn(column, F.lit(dates.key_of(d))) for d, df in frames]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def product_costs(src: Sources, day: dt.date) -> DataFrame:
     """Standard cost per product of extract ``day``, one row per product."""
     return src.extract("product", day).groupBy("product_id").agg(F.max("standard_cost").alias("standard_cost"))
