@@ -60,7 +60,11 @@ def positive_amounts(src: Sources, days: list[dt.date], first_lines: DataFrame)
 
 
 def fact_foreign_keys(wh: Warehouse) -> DataFrame:
-    facts = wh.facts()
+    """Fact rows whose non-null surrogate keys match no dimension or calendar row.
+
+    The facts are scanned once: each key's set of valid values is left-joined
+    with a match flag, and the misses of all five keys are exploded into rows.
+    """
     targets = [
         ("C_ID", wh.dimension("DimCustomer"), "C_ID"),
         ("P_ID", wh.dimension("DimProduct"), "P_ID"),
@@ -68,13 +72,22 @@ def fact_foreign_keys(wh: Warehouse) -> DataFrame:
         ("T_ID", wh.dimension("DimTerritory"), "T_ID"),
         ("D_ID", wh.calendar(), "D_ID"),
     ]
-    return _union(
-        [
-            check_foreign_keys(facts, key, dim, dim_key).select(
-                "SalesOrderDetailID", F.lit(key).alias("key_name"), F.col(key).cast("bigint").alias("key_value")
-            )
-            for key, dim, dim_key in targets
-        ]
+    f = wh.facts().select("SalesOrderDetailID", *[key for key, _, _ in targets])
+    for key, dim, dim_key in targets:
+        known = dim.select(F.col(dim_key).alias(key)).distinct().withColumn(f"_has_{key}", F.lit(True))
+        f = f.join(known, key, "left")
+    misses = F.array_compact(
+        F.array(
+            *[
+                F.when(F.col(key).isNotNull() & F.col(f"_has_{key}").isNull(), F.struct(
+                    F.lit(key).alias("key_name"), F.col(key).cast("bigint").alias("key_value")
+                ))
+                for key, _, _ in targets
+            ]
+        )
+    )
+    return f.select("SalesOrderDetailID", F.explode(misses).alias("m")).select(
+        "SalesOrderDetailID", "m.key_name", "m.key_value"
     )
 
 

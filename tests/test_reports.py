@@ -208,3 +208,72 @@ def test_as_of_keys_match_a_scan_of_versions(star):
             assert row[f"{key}_as_of"] == expected
             moved = {"C_ID": "customer_moved", "P_ID": "product_moved", "T_ID": "territory_moved"}[key]
             assert bool(row[moved]) == (expected != line[key])
+
+
+def test_foreign_key_check_finds_planted_orphans(spark):
+    """A made-up fact table with unknown keys, checked against small dimensions."""
+    from starload.operators.checks import check_foreign_keys
+
+    facts = spark.createDataFrame(
+        [(1, 10, 20), (2, 11, None), (3, None, 99), (4, 12, 20)], "SalesOrderDetailID long, C_ID long, P_ID long"
+    )
+    dim_c = spark.createDataFrame([(10,), (12,)], "C_ID long")
+    dim_p = spark.createDataFrame([(20,)], "P_ID long")
+    c = sorted(tuple(r) for r in check_foreign_keys(facts, "C_ID", dim_c, "C_ID").select("SalesOrderDetailID", "C_ID").collect())
+    p = sorted(tuple(r) for r in check_foreign_keys(facts, "P_ID", dim_p, "P_ID").select("SalesOrderDetailID", "P_ID").collect())
+    assert c == [(2, 11)]
+    assert p == [(3, 99)]
+
+
+def test_single_pass_foreign_key_check_matches_per_key_checks(star):
+    from starload.operators.checks import check_foreign_keys
+
+    _, wh, _, _ = star
+    got = sorted(tuple(r) for r in audits.fact_foreign_keys(wh).collect())
+    expected = []
+    for key, dim in (("C_ID", "DimCustomer"), ("P_ID", "DimProduct"), ("E_ID", "DimEmployee"), ("T_ID", "DimTerritory")):
+        for r in check_foreign_keys(wh.facts(), key, wh.dimension(dim), key).select("SalesOrderDetailID", key).collect():
+            expected.append((r[0], key, r[1]))
+    for r in check_foreign_keys(wh.facts(), "D_ID", wh.calendar(), "D_ID").select("SalesOrderDetailID", "D_ID").collect():
+        expected.append((r[0], "D_ID", r[1]))
+    assert got == sorted(expected)
+
+
+def test_single_pass_foreign_key_check_reports_planted_orphans(spark):
+    """A made-up warehouse whose facts point at missing dimension rows."""
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from starload.operators.calendar import CalendarSpec, calendar_dimension
+    from starload.plans.warehouse import Unit
+
+    w = Warehouse(spark, f"{shared_folder(spark)}/test-orphans")
+    run = w.new_run_id()
+    _, rows = w.write("", "DimDate", 20210101, run, calendar_dimension(spark, CalendarSpec(dt.date(2021, 1, 1), 1)))
+    w.register_calendar(run, rows, 20210101)
+    open_part = F.lit("open")
+    dims = {
+        "DimCustomer": spark.createDataFrame([(1, 5, "IN", 20210101, 99991231)], "C_ID long, CustomerID long, Type string, ValidFrom int, ValidTo int"),
+        "DimProduct": spark.createDataFrame([(1, 7, 20210101, 99991231)], "P_ID long, ProductID long, ValidFrom int, ValidTo int"),
+        "DimEmployee": spark.createDataFrame([(1, 9, 20210101, 99991231)], "E_ID long, EmployeeID long, ValidFrom int, ValidTo int"),
+        "DimTerritory": spark.createDataFrame([(1, 3, 20210101, 99991231)], "T_ID long, TerritoryID long, ValidFrom int, ValidTo int"),
+    }
+    for name, df in dims.items():
+        written = w.write_unit(name, 20210101, run, df, open_part)
+        w.commit(Unit(name, 20210101, run, written.kept, 0, None, 1))
+    facts = spark.createDataFrame(
+        [(1, 1, 1, 1, 1, 20210105), (2, 2, 1, None, 1, 20210105), (3, 1, 3, 4, 1, 20230105), (4, 1, 1, 1, 2, 20210230)],
+        "SalesOrderDetailID long, C_ID long, P_ID long, E_ID long, T_ID long, D_ID int",
+    )
+    written = w.write_unit("FactSales", 20210101, run, facts, F.lit("kept"))
+    w.commit(Unit("FactSales", 20210101, run, written.kept, 0, None))
+    got = sorted(tuple(r) for r in audits.fact_foreign_keys(Warehouse(spark, w.root)).collect())
+    assert got == [
+        (2, "C_ID", 2),
+        (3, "D_ID", 20230105),
+        (3, "E_ID", 4),
+        (3, "P_ID", 3),
+        (4, "D_ID", 20210230),
+        (4, "T_ID", 2),
+    ]
