@@ -1,0 +1 @@
+"""Column expressions: date keys, calendar parts, ages, names and text comparison."""
