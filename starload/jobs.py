@@ -299,6 +299,11 @@ def dimension_change_activity(spark: SparkSession, source_dir: str) -> DataFrame
     return reports.dimension_change_activity(loaded_warehouse(spark, source_dir), days[1:])
 
 
+def dimension_history_depth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Members per dimension by number of versions after the cycle."""
+    return reports.dimension_history_depth(loaded_warehouse(spark, source_dir))
+
+
 def customer_territory_moves(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.customer_territory_moves(loaded_warehouse(spark, source_dir))
 

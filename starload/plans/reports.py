@@ -343,3 +343,25 @@ def approx_top_products(wh: Warehouse, min_share: float = 0.01, k: int = 999) ->
         .where(F.col("est") >= F.col("n") * (0.75 * min_share))
         .select("Year", "ProductID", F.col("est").alias("est_lines"), (F.col("est") / F.col("n")).alias("share"))
     )
+
+
+def dimension_history_depth(wh: Warehouse) -> DataFrame:
+    """Per dimension: how many members have 1, 2, 3, ... versions.
+
+    Watches history growth: a member gaining versions on every refresh (for
+    example ages recomputed per extract) shows up as a long tail. Two small
+    aggregations per dimension, both combined map-side.
+    """
+    parts = []
+    for name in ("DimCustomer", "DimEmployee", "DimProduct", "DimTerritory"):
+        spec = DIMENSIONS[name]
+        per_member = wh.dimension(name).groupBy(*spec.identity).agg(F.count(F.lit(1)).alias("versions"))
+        parts.append(
+            per_member.groupBy("versions")
+            .agg(F.count(F.lit(1)).alias("members"))
+            .select(F.lit(name).alias("dimension"), F.col("versions").cast("int"), "members")
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -277,3 +277,14 @@ def test_single_pass_foreign_key_check_reports_planted_orphans(spark):
         (4, "D_ID", 20210230),
         (4, "T_ID", 2),
     ]
+
+
+def test_history_depth_counts_members_by_versions(star):
+    _, wh, _, dims = star
+    got = {(r["dimension"], r["versions"]): r["members"] for r in reports.dimension_history_depth(wh).collect()}
+    expected = {}
+    for name, df in dims.items():
+        ident = ["CustomerID", "Type"] if name == "DimCustomer" else [df.columns[1]]
+        for versions, members in df.groupby(ident).size().value_counts().items():
+            expected[(name, int(versions))] = int(members)
+    assert got == expected
