@@ -1,15 +1,17 @@
 """Warehouse storage: write-once load units made visible by a load log.
 
 Every write goes to a fresh folder ``<root>/<table>/<day>-<run id>``; nothing
-is overwritten or deleted. A unit holds the table's new rows under
-``part=kept`` and the rows its checks rejected under ``part=quarantine``,
-written by one job. The stage input of the same run sits under
-``<root>/stage/<table>/<day>-<run id>``.
+is overwritten or deleted. A unit is written by one job and split into parts:
+a dimension load writes ``part=open`` (versions open after it) and
+``part=closed`` (versions it closed), a fact load ``part=kept``, and both
+``part=quarantine`` for the rows their checks rejected. The stage input of
+the same run sits under ``<root>/stage/<table>/<day>-<run id>``.
 
 A unit becomes part of the warehouse only when a row naming it is appended to
-the load log (``<root>/_meta/LogUpdate``):
+the load log (``<root>/_meta/LogUpdate``, one folder per row):
 
-* a dimension is the unit of its latest logged load day;
+* a dimension is the closed parts of all its logged loads plus the open part
+  of the latest one;
 * the fact table is the union of every logged ``FactSales`` unit;
 * quarantine and stage outputs are found through the same run ids.
 
