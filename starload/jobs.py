@@ -56,10 +56,10 @@ CYCLE_COLUMNS = [
 
 
 # ---- shared set-up --------------------------------------------------------
-def _days(src: Sources) -> list[dt.date]:
+def _days(src: Sources, at_least: int = 1) -> list[dt.date]:
     days = src.extract_days()
-    if not days:
-        raise ValueError(f"no extracts in {src.source_dir}")
+    if len(days) < at_least:
+        raise ValueError(f"{src.source_dir} holds {len(days)} extracts; this job needs at least {at_least}")
     return days
 
 
@@ -140,7 +140,7 @@ def stage_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 def assign_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keys for products of the first extract, then for products new in the second."""
     src = Sources(spark, source_dir)
-    days = _days(src)
+    days = _days(src, at_least=2)
     first = stage_products(src, days[0]).select("ProductID").distinct()
     second = stage_products(src, days[1]).select("ProductID").distinct().join(first, "ProductID", "left_anti")
     keyed_first = keys.assign_surrogate_keys(first, "P_ID", ["ProductID"]).checkpoint()
@@ -220,7 +220,7 @@ def refresh_dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
 def versions_closed_on(spark: SparkSession, source_dir: str) -> DataFrame:
     """Territory versions closed by the first refresh (valid through the day before it)."""
     src = Sources(spark, source_dir)
-    days = _days(src)
+    days = _days(src, at_least=2)
     history = loaded_warehouse(spark, source_dir).dimension("DimTerritory")
     closed_on = previous_day_key(days[1])
     return history.where(F.col("ValidTo") == closed_on).select(*DIMENSIONS["DimTerritory"].history_columns)
@@ -236,7 +236,7 @@ def current_dimension_versions(spark: SparkSession, source_dir: str) -> DataFram
 def dimension_snapshot_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products new, changed or deleted between the first two extracts."""
     src = Sources(spark, source_dir)
-    days = _days(src)
+    days = _days(src, at_least=2)
     spec = DIMENSIONS["DimProduct"]
     return snapshot_diff(stage_products(src, days[0]), stage_products(src, days[1]), spec)
 
@@ -244,7 +244,7 @@ def dimension_snapshot_diff(spark: SparkSession, source_dir: str) -> DataFrame:
 def refresh_same_extract_twice(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer versions that change when the first refresh runs again on the same extract."""
     src = Sources(spark, source_dir)
-    days = _days(src)
+    days = _days(src, at_least=2)
     wh = loaded_warehouse(spark, source_dir)
     dk = key_of(days[1])
     history = wh.dimension("DimCustomer", dk)
@@ -287,7 +287,7 @@ def refresh_history_compat_mode(spark: SparkSession, source_dir: str) -> DataFra
 def point_in_time_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products as they stood the day before the first refresh and on each refresh day."""
     src = Sources(spark, source_dir)
-    days = _days(src)
+    days = _days(src, at_least=2)
     wh = loaded_warehouse(spark, source_dir)
     keys = [previous_day_key(days[1])] + [key_of(d) for d in days[1:]]
     return audits.point_in_time(wh.dimension("DimProduct"), keys, DIMENSIONS["DimProduct"])
@@ -316,7 +316,7 @@ def product_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
 def incremental_fact_sales_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Facts appended by the first incremental load (the second extract day)."""
     src = Sources(spark, source_dir)
-    days = _days(src)
+    days = _days(src, at_least=2)
     wh = loaded_warehouse(spark, source_dir)
     return wh.facts().where(F.col("LoadDay") == key_of(days[1])).select(*FACT_COLUMNS)
 
@@ -328,7 +328,7 @@ def warehouse_load_cycle(spark: SparkSession, source_dir: str) -> DataFrame:
 def resume_interrupted_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load log of a cycle stopped once between a fact write and its log row, then resumed."""
     src = Sources(spark, source_dir)
-    days = _days(src)
+    days = _days(src, at_least=2)
     wh = Warehouse(spark, work_folder(spark, source_dir, f"resume-{Warehouse.new_run_id()}"))
     stop_at = ("FactSales", key_of(days[1]))
     stopped: list[tuple[str, int]] = []
