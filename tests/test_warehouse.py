@@ -194,3 +194,14 @@ def test_approximate_reports_meet_their_bounds(wh):
             assert (year, pid) not in got
         if (year, pid) in got:
             assert abs(got[(year, pid)] - c) <= 0.005 * n
+
+
+def test_multi_window_jobs_scan_order_lines_once(spark, wh, src, data_dir):
+    from starload.streaming.facts import StreamedFactLoad
+
+    reconcile = jobs.reconcile_incremental_with_full_load(spark, os.path.join(data_dir, "sf0.001"))
+    handler = StreamedFactLoad(wh, src, Warehouse(spark, f"{shared_folder(spark)}/unused"), src.extract_days())
+    batch = handler.lines(src.raw("sales_order_header"))
+    for df in (reconcile, batch):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("sales_order_detail.parquet") == 1
