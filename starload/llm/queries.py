@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.llm.mixing import mix_documents
+from starload.llm.neighbours import nearest
 from starload.llm.packing import pack_documents
 from starload.llm.quality import MEASURES, judge_documents
 from starload.llm.secrets import find_secrets
+from starload.llm.sharding import shard_documents
 from starload.llm.simhash import near_duplicates
 from starload.llm.token_files import check_token_files, write_token_files
 from starload.session import shared_folder
@@ -64,3 +66,17 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
         F.sha2(listed(sure), 256).alias("base_sha256"), listed(spans).alias("spans"),
     )
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight shards of nearly equal size: where each document goes, with a checksum of its text there."""
+    return shard_documents(documents(spark, folder)).select(
+        "doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("bytes").alias("law"),
+        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return nearest(vectors.where("vec_id % 20 = 0"), vectors)
