@@ -12,6 +12,7 @@ from starload.llm.mixing import mix_documents
 from starload.llm.neighbours import nearest
 from starload.llm.packing import pack_documents
 from starload.llm.quality import MEASURES, judge_documents
+from starload.llm.repeats import remove_repeats
 from starload.llm.secrets import find_secrets
 from starload.llm.sharding import shard_documents
 from starload.llm.simhash import near_duplicates
@@ -80,3 +81,11 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
     return nearest(vectors.where("vec_id % 20 = 0"), vectors)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that occur more than once."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return remove_repeats(documents(spark, folder)).select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
