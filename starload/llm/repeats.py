@@ -13,6 +13,8 @@ that can change something:
    that agree there are repeated as a whole and stay in one bucket.
 3. Only where a bucket still holds different members are passages compared one
    by one, once for all members that agree. These are the ends of repeats.
+   Members are sorted by bucket, so most buckets are settled where they lie;
+   one that goes on in another batch of rows is settled by counting.
 
 Buckets are named by 64-bit hashes, and passages are compared within a bucket,
 so that two names of 64 bits must agree.
@@ -49,7 +51,7 @@ class Bytes:
     """The texts of an array in one row of bytes, with hashes of any stretch of them."""
 
     def __init__(self, texts: pa.Array):
-        texts = pc.fill_null(texts, "").cast(pa.large_string())
+        texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
         offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
         data = texts.buffers()[2]
         self.data = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]] if data else np.zeros(0, np.uint8)
@@ -103,6 +105,24 @@ def bucket_passages(texts: Bytes, length: int) -> tuple[np.ndarray, ...]:
     return text, start - texts.starts[text], end - start + 1, grams[gram].view(np.int64), mix(around).view(np.int64)
 
 
+def compare_passages(stretches: pa.Array, n: np.ndarray, gram: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """The first ``n`` passages of every stretch, compared with those of other stretches in the same bucket.
+
+    Returns for each passage its stretch, its start there, its hash, and
+    whether an equal one was found.
+    """
+    texts = Bytes(stretches)
+    row = np.repeat(np.arange(len(n)), n)
+    start = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+    at = texts.starts[row] + start
+    passage = mix(texts.hashes(at, at + length))
+    order = np.lexsort((passage, gram[row]))
+    same = (np.diff(passage[order]) == 0) & (np.diff(gram[row][order]) == 0)
+    found = np.zeros(len(row), bool)
+    found[order] = np.append(same, False) | np.append(False, same)
+    return row, start, passage.view(np.int64), found
+
+
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sorted spans without overlap or contact that cover what the given ones do."""
     order = np.argsort(starts, kind="stable")
@@ -120,21 +140,34 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
                 columns = [batch.column(0).slice(a, b - a).take(pa.array(text)), *(pa.array(c) for c in (start.astype(np.int32), n.astype(np.int32), gram, around))]
                 yield pa.RecordBatch.from_arrays(columns, ["doc", "start", "n", "gram", "around"])
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in text_slices(batch.column(1), SLICE_BYTES):
-                some = batch.slice(a, b - a)
-                texts, runs = Bytes(some.column(1)), some.column(2)
-                text = np.repeat(np.arange(len(runs)), pc.list_value_length(runs).to_numpy(zero_copy_only=False))
-                start, n, gram, single = (c.to_numpy(zero_copy_only=False) for c in runs.flatten().flatten())
-                run = np.repeat(np.arange(len(n)), n)
-                begin = start[run] + np.arange(len(run)) - np.repeat(np.cumsum(n) - n, n)
-                at = texts.starts[text[run]] + begin
-                passage = mix(texts.hashes(at, at + length)).view(np.int64)
-                columns = [some.column(0).take(pa.array(text[run])), *(pa.array(c) for c in (begin.astype(np.int32), gram[run], passage, single[run]))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc", "start", "gram", "passage", "single"])
-
-    runs = stored(docs.mapInArrow(sort_out, "doc long, start int, n int, gram long, around long"))
+            for doc, text, runs in zip(*batch.columns):
+                data, rows = text.as_py().encode(), runs.as_py()
+                bytes_of = [data[r["start"] : r["start"] + r["n"] - 1 + length] for r in rows]
+                columns = [[doc.as_py()] * len(rows), *([r[k] for r in rows] for k in ("start", "n", "gram", "single")), bytes_of]
+                yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds_cut)], ["doc", "start", "n", "gram", "single", "bytes"])
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            doc, start, n, gram, single = (c.to_numpy(zero_copy_only=False) for c in batch.columns[:5])
+            row, within, passage, found = compare_passages(batch.column(5), n, gram, length)
+            edge = (gram == gram[0]) | (gram == gram[-1])
+            open_end = edge[row]
+            # Neighbouring passages of one stretch are reported together.
+            known = np.flatnonzero(found & single[row] & ~open_end)
+            first = np.flatnonzero((np.diff(known, prepend=-2) != 1) | (np.diff(row[known], prepend=-1) != 0))
+            count = np.diff(np.append(first, len(known)))
+            at = np.concatenate([known[first], np.flatnonzero(open_end)])
+            count = np.concatenate([count, np.ones(open_end.sum(), np.int64)]).astype(np.int32)
+            columns = [doc[row[at]], (start[row[at]] + within[at]).astype(np.int32), count, gram[row[at]], passage[at], single[row[at]], open_end[at]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc", "start", "n", "gram", "passage", "single", "open"])
+
+    kinds_cut = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.bool_(), pa.binary()]
+    # Hashing texts again costs less than keeping a row for every few dozen bytes of them.
+    runs = docs.mapInArrow(sort_out, "doc long, start int, n int, gram long, around long")
     buckets = runs.groupBy("gram").agg(F.count(F.lit(1)).alias("members"), F.min("around").alias("least"), F.max("around").alias("most"))
     buckets = buckets.where("members > 1").select("gram", (F.col("least") == F.col("most")).alias("alike"))
     shared = stored(runs.join(buckets, "gram"))
@@ -147,9 +180,13 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     )
     listed = kinds.select("run.doc", F.struct("run.start", "run.n", "gram", (F.col("same") == 1).alias("single")).alias("run"))
     listed = listed.groupBy("doc").agg(F.collect_list("run").alias("runs"))
-    passages = stored(docs.join(listed, "doc").select("doc", "text", "runs").mapInArrow(compare, "doc long, start int, gram long, passage long, single boolean"))
-    twice = passages.groupBy("gram", "passage").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram", "passage")
-    ends = passages.where("single").join(twice, ["gram", "passage"], "left_semi").select("doc", "start", F.lit(1).alias("n"))
+    stretches = stored(docs.join(listed, "doc").select("doc", "text", "runs").mapInArrow(cut_out, "doc long, start int, n int, gram long, single boolean, bytes binary"))
+    sorted_stretches = stretches.repartitionByRange("gram", "doc").sortWithinPartitions("gram")
+    settled = stored(sorted_stretches.mapInArrow(settle, "doc long, start int, n int, gram long, passage long, single boolean, open boolean"))
+    counted = settled.where("open").groupBy("gram", "passage").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
+    ends = settled.where("not open").select("doc", "start", "n").union(
+        settled.where("open and single").join(counted, ["gram", "passage"], "left_semi").select("doc", "start", "n")
+    )
     return whole.union(ends).select("doc", "start", (F.col("start") + F.col("n") - 1 + length).alias("end"))
 
 
