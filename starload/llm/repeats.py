@@ -108,8 +108,8 @@ def bucket_passages(texts: Bytes, length: int) -> tuple[np.ndarray, ...]:
 def compare_passages(stretches: pa.Array, n: np.ndarray, gram: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """The first ``n`` passages of every stretch, compared with those of other stretches in the same bucket.
 
-    Returns for each passage its stretch, its start there, its hash, and
-    whether an equal one was found.
+    Returns for each passage its stretch, its start there, its hash, whether an
+    equal one was found, and whether it stands for those that equal it.
     """
     texts = Bytes(stretches)
     row = np.repeat(np.arange(len(n)), n)
@@ -118,9 +118,10 @@ def compare_passages(stretches: pa.Array, n: np.ndarray, gram: np.ndarray, lengt
     passage = mix(texts.hashes(at, at + length))
     order = np.lexsort((passage, gram[row]))
     same = (np.diff(passage[order]) == 0) & (np.diff(gram[row][order]) == 0)
-    found = np.zeros(len(row), bool)
+    found, stands = np.zeros(len(row), bool), np.zeros(len(row), bool)
     found[order] = np.append(same, False) | np.append(False, same)
-    return row, start, passage.view(np.int64), found
+    stands[order] = np.append(True, ~same)
+    return row, start, passage.view(np.int64), found, stands
 
 
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -153,16 +154,16 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
             if not batch.num_rows:
                 continue
             doc, start, n, gram, single = (c.to_numpy(zero_copy_only=False) for c in batch.columns[:5])
-            row, within, passage, found = compare_passages(batch.column(5), n, gram, length)
-            edge = (gram == gram[0]) | (gram == gram[-1])
-            open_end = edge[row]
+            row, within, passage, found, stands = compare_passages(batch.column(5), n, gram, length)
+            # The first and the last bucket may go on elsewhere: one of each of their passages is counted with those there.
+            open_end = stands & ((gram == gram[0]) | (gram == gram[-1]))[row]
             # Neighbouring passages of one stretch are reported together.
-            known = np.flatnonzero(found & single[row] & ~open_end)
+            known = np.flatnonzero(found & single[row])
             first = np.flatnonzero((np.diff(known, prepend=-2) != 1) | (np.diff(row[known], prepend=-1) != 0))
             count = np.diff(np.append(first, len(known)))
             at = np.concatenate([known[first], np.flatnonzero(open_end)])
             count = np.concatenate([count, np.ones(open_end.sum(), np.int64)]).astype(np.int32)
-            columns = [doc[row[at]], (start[row[at]] + within[at]).astype(np.int32), count, gram[row[at]], passage[at], single[row[at]], open_end[at]]
+            columns = [doc[row[at]], (start[row[at]] + within[at]).astype(np.int32), count, gram[row[at]], passage[at], single[row[at]] & ~found[at], np.arange(len(at)) >= len(first)]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc", "start", "n", "gram", "passage", "single", "open"])
 
     kinds_cut = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.bool_(), pa.binary()]
