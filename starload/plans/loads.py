@@ -62,6 +62,10 @@ def fact_checks() -> list[tuple[str, Column]]:
     ]
 
 
+class EmptyExtract(ValueError):
+    """A dimension extract holds no rows although the dimension has members."""
+
+
 @dataclass(frozen=True)
 class LoadSettings:
     """Parameters of a warehouse.
@@ -79,6 +83,8 @@ class LoadSettings:
     lookback: bool = False
     after_write: Callable[[str, int], None] | None = None
     parallel_dimensions: bool = True
+    #: Let an extract without any member close all members; else it is refused.
+    allow_empty_snapshot: bool = False
 
 
 def build_calendar(wh: Warehouse, settings: LoadSettings) -> None:
@@ -115,16 +121,18 @@ def load_dimension(
     if previous is not None and previous > dk:
         raise ValueError(f"{table} is already loaded through {previous}; cannot load {dk}")
     run = wh.new_run_id()
-    stage_path, _ = wh.write("stage", table, dk, run, STAGERS[table](src, day))
+    stage_path, staged_rows = wh.write("stage", table, dk, run, STAGERS[table](src, day))
+    if not staged_rows and previous is not None and not settings.allow_empty_snapshot:
+        raise EmptyExtract(f"the extract of {dk} has no rows for {table}; loading it would close every member")
     staged = wh.spark.read.parquet(stage_path)
 
     members, rejected = split_snapshot(staged, spec)
+    last = wh.last_unit(table)
     if previous is None:
         history = scd2_merge(_empty_history(members, spec), members, spec, day, after=0)
         history = history.withColumn("ValidFrom", F.lit(settings.history_start).cast("int"))
     else:
         # Only open versions take part; closed history stays in earlier units.
-        last = wh.last_unit(table)
         history = scd2_merge(
             wh.open_versions(table), members, spec, day, after=last.max_key or 0,
             untouched=refused_identities(rejected, spec),
@@ -140,7 +148,9 @@ def load_dimension(
     written = wh.write_unit(table, dk, run, rows, part, key=spec.surrogate)
     if settings.after_write:
         settings.after_write(table, dk)
-    unit = Unit(table, dk, run, written.kept, written.quarantined, previous, written.max_key, written.closed)
+    # A key stays used when the version that holds it is closed and left behind in an earlier unit.
+    used = max(written.max_key or 0, (last.max_key or 0) if last else 0)
+    unit = Unit(table, dk, run, written.kept, written.quarantined, previous, used, written.closed)
     wh.commit(unit)
     return unit
 

@@ -97,7 +97,7 @@ def customer_type_revenue_share(wh: Warehouse) -> DataFrame:
     g = f.groupBy("Year", "Group", "Type").agg(F.sum("Total").alias("revenue"))
     # At most two types per (Year, Group): the window partition is tiny.
     total = F.sum("revenue").over(Window.partitionBy("Year", "Group"))
-    return g.withColumn("share", F.col("revenue") / total).select("Year", "Group", "Type", "revenue", "share")
+    return g.withColumn("share", F.try_divide("revenue", total)).select("Year", "Group", "Type", "revenue", "share")
 
 
 def negative_profit_lines(wh: Warehouse) -> DataFrame:
@@ -217,12 +217,12 @@ def year_over_year_growth(wh: Warehouse) -> DataFrame:
     return out.select("Group", "Year", "Month", "revenue", "prior_revenue", growth.alias("growth"))
 
 
-def approx_distinct_customers_by_month(wh: Warehouse, lg_nom_entries: int = 12) -> DataFrame:
+def approx_distinct_customers_by_month(wh: Warehouse, lg_nom_entries: int = 14) -> DataFrame:
     """Theta-sketch distinct customers per month and group.
 
     A theta sketch keeps exact hashes up to 2**lg_nom_entries entries, so
     small counts are exact; above that the relative error is about
-    1/sqrt(2**lg_nom_entries) (1.6% at 12). Sketches merge map-side.
+    1/sqrt(2**lg_nom_entries) (0.8% at 14). Sketches merge map-side.
     """
     customers = wh.dimension("DimCustomer").select("C_ID", F.col("CustomerID").alias("C_CustomerID"))
     f = _with_calendar_parts(wh.facts()).join(_territory_versions(wh), "T_ID").join(customers, "C_ID")
@@ -275,6 +275,9 @@ def dimension_change_activity(wh: Warehouse, load_days: list[dt.date]) -> DataFr
             "day",
             *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("opened", "changed", "removed")],
         )
+        # Refreshes that changed nothing count too.
+        quiet = wh.spark.createDataFrame([(d, 0, 0, 0) for d in wanted], "day int, opened long, changed long, removed long")
+        per_day = per_day.unionByName(quiet).groupBy("day").agg(*[F.sum(c).alias(c) for c in ("opened", "changed", "removed")])
         # One row per distinct day: a single-partition running sum.
         running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
         open_after = F.sum(F.col("opened") - F.col("changed") - F.col("removed")).over(running)

@@ -206,19 +206,21 @@ def product_costs(src: Sources, day: dt.date) -> DataFrame:
 
 
 def stage_fact_lines(
-    lines: DataFrame, src: Sources, product_day: dt.date, costs: DataFrame | None = None, by: tuple[str, ...] = ()
+    lines: DataFrame, src: Sources, product_day: dt.date, costs: DataFrame | None = None, by: tuple[str, ...] = (),
+    how: str = "inner",
 ) -> DataFrame:
     """Measures of order lines priced with the standard cost of extract ``product_day``.
 
     Profit is computed in decimals and only then turned into a double; it may
-    be negative. Lines of products missing from the extract drop out. Costs
+    be negative. Lines of products missing from the extract drop out, or stay
+    without a profit if ``how`` is ``"left"``. Costs
     hold one row per product (and ``by`` columns), so a line never multiplies.
     ``costs`` may supply costs of several extracts tagged by the ``by``
     columns, which the lines carry too; the ``by`` columns are kept.
     """
     cost = costs if costs is not None else product_costs(src, product_day)
     profit = F.col("line_total") - F.col("order_qty").cast("decimal(10,0)") * F.col("standard_cost")
-    return lines.join(cost, ["product_id", *by]).select(
+    return lines.join(cost, ["product_id", *by], how).select(
         F.col("sales_order_detail_id").alias("SalesOrderDetailID"),
         F.col("customer_id").alias("CustomerID"),
         F.col("product_id").alias("ProductID"),

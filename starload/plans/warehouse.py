@@ -261,11 +261,13 @@ class Warehouse:
         return self.spark.read.parquet(self._part_path(u, "open")).drop("reason", "LoadDay")
 
     def facts(self) -> DataFrame:
-        """Every logged fact unit."""
+        """The facts of every logged load; loads without any are skipped."""
         units = self.units("FactSales")
         if not units:
             raise LookupError(f"FactSales has no logged load in {self.root}")
-        return self._part(units, "kept").drop("reason")
+        filled = [u for u in units if u.rows_written]
+        facts = self._part(filled, "kept") if filled else empty_like(self.stage("FactSales", units[-1].day_key))
+        return facts.drop("reason")
 
     def quarantine(self, table: str) -> DataFrame | None:
         """Rows rejected by the logged loads of ``table``."""
