@@ -111,14 +111,17 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules(), doc_i
     Other columns of ``docs`` are ignored; an empty table gives an empty result.
     """
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(host).alias("host"), F.col(text).alias("text"))
-    failed = (F.col("n_words") < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words"))
-    judged = stored(measure_texts(texts).drop("text").withColumn("base_failed", failed))
+    judged = stored(measure_texts(texts).drop("text").withColumn("base_failed", _failed(rules)))
     hosts = host_failures(judged)
     return judged.join(hosts, "host", "left").withColumn(
         "kept", ~F.col("base_failed") & (F.coalesce("host_failure", F.lit(0.0)) < rules.max_host_failure)
     )
 
 
+def _failed(rules: QualityRules) -> Column:
+    return (F.col("n_words") < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words"))
+
+
 def host_failures(judged: DataFrame) -> DataFrame:
     """Failure rate per host, shrunk towards the rate of all hosts.
 
@@ -142,7 +145,13 @@ def host_failures(judged: DataFrame) -> DataFrame:
     return counts.select("host", ((F.col("failures") + mean * strength) / (F.col("n") + strength)).alias("host_failure"))
 
 
-def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules(), doc_id: str = "doc_id", text: str = "text", host: str = "source") -> DataFrame:
-    """The rows of ``docs`` that the rules keep, with all their columns. Rows without an id are kept."""
-    rejected = judge_documents(docs, rules, doc_id, text, host).where(~F.col("kept")).select(F.col("doc_id").alias("_rejected"))
-    return docs.join(rejected, docs[doc_id] == rejected["_rejected"], "left_anti")
+def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules(), text: str = "text", host: str = "source") -> DataFrame:
+    """The rows of ``docs`` that the rules keep, with all their columns as they are.
+
+    Texts are measured twice, for the hosts' verdicts and for their own, which
+    costs less than moving them to meet a verdict.
+    """
+    rows = docs.select(F.col(host).alias("host"), F.col(text).alias("text"), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    failed = measure_texts(rows.select("host", "text")).select("host", _failed(rules).alias("base_failed"))
+    rejected = host_failures(stored(failed)).where(F.col("host_failure") >= rules.max_host_failure)
+    return measure_texts(rows).where(~_failed(rules)).join(rejected, "host", "left_anti").select("row.*")
