@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starload.session import shared_folder
+
 OPEN, CLOSE, END = "<|", "|>\n", "<|end|>\n"
 TURN = re.compile(r"<\|(.*?)\|>\n(.*?)<\|end\|>\n", re.S)
 ESCAPED = re.compile(r"\\(.)", re.S)
@@ -65,6 +67,7 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     ``up`` (steps above the leaf) and ``message_id``. A message whose parent is
     missing starts a tree; replies that go in a circle have no root and no path.
     """
+    shared_folder(messages.sparkSession)  # where checkpoints go
     nodes = messages.select("conv_id", "message_id", "parent_id", F.coalesce("score", F.lit(0.0)).alias("score"))
     parents = nodes.select("conv_id", F.col("message_id").alias("parent_id"), F.lit(True).alias("known")).distinct()
     state = nodes.join(parents, ["conv_id", "parent_id"], "left").select(
@@ -74,10 +77,12 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     while 1 << len(jumps) <= n and state.where("top is not null").limit(1).count():
         jumps.append(state.where("top is not null").select("conv_id", "message_id", "top"))
         above = state.select("conv_id", F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("score").alias("more"), F.col("depth").alias("further"))
-        state = state.join(above, ["conv_id", "top"], "left").select(
+        # Messages that have reached their root wait; only the others are joined.
+        risen = state.where("top is not null").join(above, ["conv_id", "top"]).select(
             "conv_id", "message_id", F.col("next").alias("top"),
-            (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"), (F.col("depth") + F.coalesce("further", F.lit(0))).alias("depth"),
-        ).checkpoint()
+            (F.col("score") + F.col("more")).alias("score"), (F.col("depth") + F.col("further")).alias("depth"),
+        )
+        state = state.where("top is null").select("conv_id", "message_id", "top", "score", "depth").union(risen).checkpoint()
     answered = nodes.where("parent_id is not null").select("conv_id", F.col("parent_id").alias("message_id")).distinct()
     leaves = state.where("top is null").join(answered, ["conv_id", "message_id"], "left_anti")
     rank = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.desc(F.col("score") / F.col("depth")), "message_id"))
