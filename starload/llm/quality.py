@@ -153,5 +153,7 @@ def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules(), t
     """
     rows = docs.select(F.col(host).alias("host"), F.col(text).alias("text"), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
     failed = measure_texts(rows.select("host", "text")).select("host", _failed(rules).alias("base_failed"))
-    rejected = host_failures(stored(failed)).where(F.col("host_failure") >= rules.max_host_failure)
-    return measure_texts(rows).where(~_failed(rules)).join(rejected, "host", "left_anti").select("row.*")
+    rejected = stored(host_failures(stored(failed)).where(F.col("host_failure") >= rules.max_host_failure))
+    # A filter does not move below a row number. Below the measures it would compute each of them anew for every use.
+    measured = measure_texts(rows).select("host", "row", _failed(rules).alias("failed"), F.monotonically_increasing_id().alias("at"))
+    return measured.where("not failed and at >= 0").join(rejected, "host", "left_anti").select("row.*")
