@@ -32,6 +32,7 @@ from starload.plans.loads import (
     load_facts,
     resolve_fact_keys,
     run_cycle,
+    timed_cycle,
 )
 from starload.plans import staging
 from starload.plans.star import DIMENSIONS, REFRESH_ORDER, STAGERS
@@ -99,6 +100,12 @@ def _stage_all_extracts(spark: SparkSession, source_dir: str, table: str) -> Dat
     return reduce(DataFrame.unionByName, parts)
 
 
+def _written(wh: Warehouse, table: str, day_key: int, df: DataFrame) -> DataFrame:
+    """``df`` written as a table of its own beside the star, and read back."""
+    path, _ = wh.write("derived", table, day_key, wh.new_run_id(), df)
+    return wh.spark.read.parquet(path)
+
+
 def _facts_with_identity(wh: Warehouse) -> DataFrame:
     return wh.facts().select(*CYCLE_COLUMNS)
 
@@ -190,10 +197,10 @@ def initial_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def enable_dimension_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """First-loaded territories with validity columns opened from the history start."""
+    """First-loaded territories, written anew with validity columns opened from the history start."""
     wh, day = first_loaded_warehouse(spark, source_dir)
     loaded = wh.dimension("DimTerritory", key_of(day)).select(*DIMENSIONS["DimTerritory"].columns)
-    return enable_history(loaded, LoadSettings().history_start)
+    return _written(wh, "DimTerritoryHistory", key_of(day), enable_history(loaded, LoadSettings().history_start))
 
 
 # ---- history ----------------------------------------------------------------
@@ -579,6 +586,39 @@ def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.approx_top_products(loaded_warehouse(spark, source_dir))
 
 
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sales cube for reporting tools, written as a table."""
+    wh = loaded_warehouse(spark, source_dir)
+    return _written(wh, "SalesCube", wh.last_load("FactSales"), reports.sales_cube(wh))
+
+
+def customer_month_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly figures per customer for retention and churn reports, written as a table."""
+    wh = loaded_warehouse(spark, source_dir)
+    return _written(wh, "CustomerMonth", wh.last_load("FactSales"), reports.customer_month_snapshot(wh))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which products are bought on the same order, and how much more often than by chance."""
+    lines = Sources(spark, source_dir).valid("sales_order_detail")
+    orders = lines.select(F.col("sales_order_detail_id").alias("SalesOrderDetailID"), "sales_order_id")
+    return reports.products_bought_together(loaded_warehouse(spark, source_dir), orders)
+
+
+def account_for_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every order line with the load that took it, or the reason why none did."""
+    src = Sources(spark, source_dir)
+    return audits.account_for_order_lines(src, loaded_warehouse(spark, source_dir), _days(src))
+
+
+def load_step_timings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seconds and rows per second of every step of a load cycle into an empty warehouse."""
+    wh = _warehouse(spark, source_dir, f"timed-{Warehouse.new_run_id()}")
+    steps = timed_cycle(wh, Sources(spark, source_dir))
+    rows = [(day, table, n, seconds, n / seconds) for day, table, n, seconds in steps]
+    return spark.createDataFrame(rows, "LoadDay int, table_name string, rows bigint, seconds double, rows_per_second double")
+
+
 # ---- streaming ----------------------------------------------------------------
 def stream_order_lines_to_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines appended as facts by micro-batches of arriving order headers.

@@ -345,3 +345,35 @@ def deferred_order_lines(src: Sources, wh: Warehouse) -> DataFrame:
         F.countDistinct("sales_order_id").alias("orders"),
         F.sum(F.col("line_total").cast("double")).alias("revenue"),
     )
+
+
+def account_for_order_lines(src: Sources, wh: Warehouse, load_days: list[dt.date]) -> DataFrame:
+    """What became of every order line: loaded, rejected for a reason, or never due in a load.
+
+    The outcome is read from the facts and quarantine rows that the loads
+    wrote; ``unaccounted`` marks lines that should be there and are not.
+    """
+    lines = src.valid("sales_order_detail").dropDuplicates(["sales_order_detail_id"]).select(
+        F.col("sales_order_detail_id").alias("SalesOrderDetailID"), "sales_order_id", "product_id",
+        F.col("line_total").cast("double").alias("Total"),
+    )
+    headers = src.valid("sales_order_header").select(
+        "sales_order_id", "modified_date", covering_load(F.col("order_date"), load_days).alias("LoadDay"), F.lit(True).alias("_order")
+    )
+    products = tagged_by_day(
+        [(d, src.extract("product", d).select("product_id").distinct()) for d in load_days], "LoadDay"
+    ).withColumn("_product", F.lit(True))
+    written = wh.facts().select("SalesOrderDetailID", F.lit("loaded").alias("_outcome"))
+    rejected = wh.quarantine("FactSales")
+    if rejected is not None:
+        written = written.union(rejected.select("SalesOrderDetailID", "reason"))
+    ran_at = F.to_timestamp_ntz(F.date_add(F.to_date(F.col("LoadDay").cast("string"), "yyyyMMdd"), 1))
+    fate = (
+        F.when(F.col("_order").isNull(), "no_order")
+        .when(F.col("LoadDay").isNull(), "not_due")
+        .when(F.col("modified_date") >= ran_at, "late")
+        .when(F.col("_product").isNull(), "unknown_product")
+        .otherwise(F.coalesce("_outcome", F.lit("unaccounted")))
+    )
+    joined = lines.join(headers, "sales_order_id", "left").join(products, ["product_id", "LoadDay"], "left")
+    return joined.join(written, "SalesOrderDetailID", "left").select("SalesOrderDetailID", "LoadDay", fate.alias("fate"), "Total")

@@ -10,6 +10,7 @@ then append the log row.
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -315,3 +316,38 @@ def run_cycle(
     for day in days[1:]:
         load_day(wh, src, day, settings)
     return wh
+
+
+def reload_from(
+    wh: Warehouse, src: Sources, day: dt.date, days: list[dt.date] | None = None, settings: LoadSettings | None = None
+) -> Warehouse:
+    """Load ``day`` again, for example after its extract was corrected, and every later day that builds on it.
+
+    What these days wrote before no longer counts. If the reload stops, running
+    the cycle again finishes it.
+    """
+    wh.withdraw(key_of(day))
+    return run_cycle(wh, src, days, settings)
+
+
+def timed_cycle(wh: Warehouse, src: Sources, settings: LoadSettings | None = None) -> list[tuple[int, str, int, float]]:
+    """Run the cycle into an empty warehouse, one step after another.
+
+    Returns load day, table, rows that the step took in and its seconds.
+    """
+    settings = settings or LoadSettings()
+    steps = []
+
+    def timed(day: dt.date, table: str, step: Callable[[], object], taken: Callable[[], DataFrame]) -> None:
+        start = time.perf_counter()
+        step()
+        seconds = time.perf_counter() - start
+        steps.append((key_of(day), table, taken().count(), seconds))
+
+    days = src.extract_days()
+    timed(days[0], "DimDate", lambda: build_calendar(wh, settings), wh.calendar)
+    for day in days:
+        for table in REFRESH_ORDER:
+            timed(day, table, lambda: load_dimension(wh, src, table, day, settings), lambda: wh.stage(table, key_of(day)))
+        timed(day, "FactSales", lambda: load_facts(wh, src, day, settings), lambda: wh.stage("FactSales", key_of(day)))
+    return steps

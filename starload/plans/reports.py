@@ -368,3 +368,90 @@ def dimension_history_depth(wh: Warehouse) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def sales_cube(wh: Warehouse) -> DataFrame:
+    """Measures at every level of date, territory and customer type, with subtotals and the grand total.
+
+    Columns outside a row's levels are null. Facts are first summed per
+    customer, product and month, so that the 24 groupings start from those sums.
+    """
+    facts = _with_calendar_parts(wh.facts()).join(wh.dimension("DimTerritory").select("T_ID", "Group"), "T_ID")
+    levels = ["Year", "Quarter", "Month", "Group", "TerritoryID", "Type"]
+    fine = facts.withColumnRenamed("CustomerType", "Type").groupBy(*levels, "CustomerID", "ProductID").agg(
+        F.sum("Total").alias("revenue"), F.sum("Profit").alias("profit"),
+        F.sum("Quantity").alias("units"), F.count(F.lit(1)).alias("lines"),
+    )
+    sets = [
+        [*date, *territory, *kind]
+        for date in ([], ["Year"], ["Year", "Quarter"], ["Year", "Quarter", "Month"])
+        for territory in ([], ["Group"], ["Group", "TerritoryID"])
+        for kind in ([], ["Type"])
+    ]
+    return fine.groupingSets([[F.col(c) for c in s] for s in sets], *[F.col(c) for c in levels]).agg(
+        F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit"),
+        F.sum("units").alias("units"), F.sum("lines").alias("lines"),
+        F.countDistinct("CustomerID").alias("customers"), F.countDistinct("ProductID").alias("products"),
+    )
+
+
+def customer_month_snapshot(wh: Warehouse) -> DataFrame:
+    """One row per customer and month since the first purchase, months without one included.
+
+    Each month with a purchase is repeated up to the customer's next one, so
+    quiet months need no join with a calendar.
+    """
+    month = key_year(F.col("D_ID")) * 12 + key_month(F.col("D_ID")) - 1
+    monthly = wh.facts().groupBy("CustomerID", month.alias("bought")).agg(
+        F.sum("Total").alias("revenue"), F.count(F.lit(1)).alias("lines")
+    )
+    last = monthly.agg(F.max("bought")).first()[0]
+    # A window holds one row per month of one customer.
+    w = Window.partitionBy("CustomerID").orderBy("bought")
+    until = F.coalesce(F.lead("bought").over(w) - 1, F.lit(last))
+    spread = monthly.withColumns({"to_date": F.sum("revenue").over(w), "until": until}).withColumn(
+        "month", F.explode(F.sequence("bought", "until"))
+    )
+    since = F.col("month") - F.col("bought")
+    return spread.select(
+        "CustomerID",
+        F.floor(F.col("month") / 12).cast("int").alias("Year"),
+        (F.col("month") % 12 + 1).cast("int").alias("Month"),
+        F.when(since == 0, F.col("revenue")).otherwise(F.lit(0.0)).alias("revenue"),
+        F.when(since == 0, F.col("lines")).otherwise(F.lit(0)).cast("bigint").alias("lines"),
+        F.col("to_date").alias("revenue_to_date"),
+        since.cast("int").alias("months_since_purchase"),
+    )
+
+
+def products_bought_together(wh: Warehouse, order_of_line: DataFrame) -> DataFrame:
+    """Pairs of products on the same order, with support, confidence both ways and lift.
+
+    ``order_of_line`` names the ``sales_order_id`` of each ``SalesOrderDetailID``.
+    A product counts once per order. An order's pairs are bounded by what one
+    order holds, and pairs are counted before they are shuffled.
+    """
+    baskets = wh.facts().select("SalesOrderDetailID", "ProductID").join(order_of_line, "SalesOrderDetailID")
+    baskets = baskets.select("sales_order_id", "ProductID").distinct()
+    orders = baskets.select("sales_order_id").distinct().count()
+    other = baskets.withColumnRenamed("ProductID", "ProductB")
+    pairs = baskets.withColumnRenamed("ProductID", "ProductA").join(other, "sales_order_id").where("ProductA < ProductB")
+    both = pairs.groupBy("ProductA", "ProductB").agg(F.count(F.lit(1)).alias("orders_both"))
+    single = baskets.groupBy("ProductID").agg(F.count(F.lit(1)).alias("orders"))
+    counted = both.join(single.toDF("ProductA", "orders_a"), "ProductA").join(single.toDF("ProductB", "orders_b"), "ProductB")
+    share = F.col("orders_both").cast("double")
+    return counted.select(
+        "ProductA", "ProductB", "orders_both", "orders_a", "orders_b",
+        (share / orders).alias("support"),
+        (share / F.col("orders_a")).alias("confidence_ab"),
+        (share / F.col("orders_b")).alias("confidence_ba"),
+        (share * orders / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"),
+    )
+
+
+def fact_products(wh: Warehouse) -> DataFrame:
+    """Every fact with the product version and production cost behind its profit."""
+    versions = wh.dimension("DimProduct").select("P_ID", F.col("ValidFrom").alias("ProductValidFrom"), "ProductionCost")
+    return wh.facts().join(versions, "P_ID").select(
+        "SalesOrderDetailID", "ProductID", "ProductValidFrom", "ProductionCost", "Profit", "LoadDay"
+    )

@@ -19,6 +19,10 @@ A load that stops before its log row leaves an unreferenced folder that no
 reader sees; running the day again writes a new unit and logs it. If two rows
 ever name the same table and day, readers take the first one committed, so a
 fact unit is never read twice.
+
+To load a day again, :meth:`Warehouse.withdraw` logs that the units committed
+so far for this and later days no longer count. Their steps are then open, and
+the next cycle writes new units for them.
 """
 
 from __future__ import annotations
@@ -35,6 +39,9 @@ from pyspark.sql import types as T
 
 from starload.functions.dates import OPEN_KEY, day_of
 
+# Names log rows that withdraw all units of a day and later ones.
+WITHDRAWN = "withdrawn"
+
 LOGGED_TABLES = ("DimCustomer", "DimEmployee", "DimProduct", "DimTerritory", "FactSales")
 
 _REGISTRY_SCHEMA = T.StructType(
@@ -106,14 +113,19 @@ class Warehouse:
             try:
                 reader = self.spark.read.schema(_REGISTRY_SCHEMA).option("recursiveFileLookup", "true")
                 self._cache[name] = [tuple(r) for r in reader.parquet(self._registry_path(name)).collect()]
-            except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 self._cache[name] = []
         return self._cache[name]
 
     def _registry(self, name: str, newest: bool = False) -> list[Unit]:
         first: dict[tuple[str, int], tuple] = {}
-        for r in sorted(list(self._rows(name)), key=lambda r: r[-1], reverse=newest):
-            first.setdefault((r[0], r[1]), r)
+        rows = list(self._rows(name))
+        withdrawn = [(r[1], r[-1]) for r in rows if r[0] == WITHDRAWN]
+        for r in sorted(rows, key=lambda r: r[-1], reverse=newest):
+            if r[0] != WITHDRAWN and not any(r[1] >= day and r[-1] <= at for day, at in withdrawn):
+                first.setdefault((r[0], r[1]), r)
         return [Unit(*r[:7], r[7] or 0) for r in sorted(first.values(), key=lambda r: (r[0], r[1]))]
 
     def _register(self, name: str, unit: Unit) -> None:
@@ -156,12 +168,7 @@ class Warehouse:
 
     def load_log(self) -> DataFrame:
         """The load log: one row per logged table and load day."""
-        try:
-            reader = self.spark.read.schema(_REGISTRY_SCHEMA).option("recursiveFileLookup", "true")
-            log = reader.parquet(self._registry_path("LogUpdate"))
-        except AnalysisException:
-            log = self.spark.createDataFrame([], _REGISTRY_SCHEMA)
-        return log.select("Table", "LastLoadDate").distinct()
+        return self.spark.createDataFrame([(u.table, u.day_key) for u in self.units()], "Table string, LastLoadDate int")
 
     # ---- writing ---------------------------------------------------------
     @staticmethod
@@ -213,6 +220,10 @@ class Warehouse:
         """Append the log row that makes ``unit`` visible."""
         self._register("LogUpdate", unit)
 
+    def withdraw(self, day_key: int) -> None:
+        """Take back every unit committed so far for ``day_key`` and later days."""
+        self._register("LogUpdate", Unit(WITHDRAWN, day_key, self.new_run_id(), 0, 0, None))
+
     def register_stage(self, table: str, day_key: int, run_id: str, rows: int) -> None:
         self._register("Stage", Unit(table, day_key, run_id, rows, 0, None))
 

@@ -37,16 +37,18 @@ class Sources:
     Only the short list of extract days is kept; every accessor returns a
     lazy plan whose filters reach the parquet scan, so a per-extract read
     touches only that extract's row groups when the files are sorted or
-    partitioned by ``extract_date``.
+    partitioned by ``extract_date``. ``tables`` stand in for files of the
+    folder, for example a corrected extract.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, tables: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.source_dir = source_dir
+        self.tables = tables or {}
         self._days: list[dt.date] | None = None
 
     def raw(self, table: str) -> DataFrame:
-        return read_source(self.spark, self.source_dir, table)
+        return self.tables[table] if table in self.tables else read_source(self.spark, self.source_dir, table)
 
     def valid(self, table: str) -> DataFrame:
         """Rows with every required column filled."""

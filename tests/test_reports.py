@@ -288,3 +288,69 @@ def test_history_depth_counts_members_by_versions(star):
         for versions, members in df.groupby(ident).size().value_counts().items():
             expected[(name, int(versions))] = int(members)
     assert got == expected
+
+
+def test_sales_cube_has_every_level(star):
+    _, wh, facts, dims = star
+    f = with_group(facts, dims).rename(columns={"CustomerType": "Type"})
+    got = reports.sales_cube(wh).toPandas()
+    levels = ["Year", "Quarter", "Month", "Group", "TerritoryID", "Type"]
+    seen = 0
+    for date in ([], ["Year"], ["Year", "Quarter"], ["Year", "Quarter", "Month"]):
+        for territory in ([], ["Group"], ["Group", "TerritoryID"]):
+            for kind in ([], ["Type"]):
+                by = [*date, *territory, *kind]
+                part = got[got[by].notna().all(axis=1) & got[[c for c in levels if c not in by]].isna().all(axis=1)]
+                exp = f.assign(all=0).groupby(by or ["all"]).agg(
+                    revenue=("Total", "sum"), profit=("Profit", "sum"), units=("Quantity", "sum"), lines=("Total", "size"),
+                    customers=("CustomerID", "nunique"), products=("ProductID", "nunique"),
+                ).reset_index()
+                same(part[[*by, "revenue", "profit", "units", "lines", "customers", "products"]], exp, by or ["lines"])
+                seen += len(part)
+    assert seen == len(got)
+
+
+def test_customer_months_have_no_gaps(star):
+    _, wh, facts, _ = star
+    f = facts.assign(at=facts["Year"] * 12 + facts["Month"] - 1)
+    rows, last = [], f["at"].max()
+    for customer, own in f.groupby("CustomerID"):
+        total, bought = 0.0, None
+        for at in range(own["at"].min(), last + 1):
+            month = own[own["at"] == at]
+            total += month["Total"].sum()
+            bought = at if len(month) else bought
+            rows.append((customer, at // 12, at % 12 + 1, float(month["Total"].sum()), len(month), total, at - bought))
+    columns = ["CustomerID", "Year", "Month", "revenue", "lines", "revenue_to_date", "months_since_purchase"]
+    same(reports.customer_month_snapshot(wh).toPandas(), pd.DataFrame(rows, columns=columns), ["CustomerID", "Year", "Month"])
+
+
+def test_product_pairs_match_a_count_by_order(star):
+    from collections import Counter
+    from itertools import combinations
+
+    src, wh, facts, _ = star
+    lines = src.valid("sales_order_detail").selectExpr("sales_order_detail_id SalesOrderDetailID", "sales_order_id")
+    order = lines.toPandas().drop_duplicates().set_index("SalesOrderDetailID")["sales_order_id"]
+    baskets = [sorted(set(b)) for _, b in facts.groupby(facts["SalesOrderDetailID"].map(order))["ProductID"]]
+    single = Counter(p for b in baskets for p in b)
+    pairs = Counter(pair for b in baskets for pair in combinations(b, 2))
+    got = {(r["ProductA"], r["ProductB"]): r for r in reports.products_bought_together(wh, lines).collect()}
+    assert {pair: r["orders_both"] for pair, r in got.items()} == dict(pairs)
+    for (a, b), r in got.items():
+        assert (r["orders_a"], r["orders_b"]) == (single[a], single[b])
+        assert math.isclose(r["lift"], pairs[a, b] * len(baskets) / (single[a] * single[b]))
+        assert math.isclose(r["support"], pairs[a, b] / len(baskets)) and math.isclose(r["confidence_ab"], pairs[a, b] / single[a])
+
+
+def test_every_order_line_is_accounted_for(star):
+    src, wh, facts, _ = star
+    got = audits.account_for_order_lines(src, wh, src.extract_days()).toPandas()
+    assert got["SalesOrderDetailID"].is_unique and "unaccounted" not in set(got["fate"])
+    assert len(got) == src.valid("sales_order_detail").select("sales_order_detail_id").distinct().count()
+    loaded = got[got["fate"] == "loaded"]
+    assert set(zip(loaded["SalesOrderDetailID"], loaded["LoadDay"])) == set(zip(facts["SalesOrderDetailID"], facts["LoadDay"]))
+    late = audits.late_order_lines(src, src.extract_days()).toPandas()
+    assert set(got[got["fate"] == "late"]["SalesOrderDetailID"]) == set(late["SalesOrderDetailID"])
+    rejected = wh.quarantine("FactSales").groupBy("reason").count().collect()
+    assert {r["reason"]: r["count"] for r in rejected}.items() <= got["fate"].value_counts().to_dict().items()
