@@ -19,6 +19,8 @@ from starload.session import shared_folder
 
 OPEN, CLOSE, END = "<|", "|>\n", "<|end|>\n"
 TURN = re.compile(r"<\|(.*?)\|>\n(.*?)<\|end\|>\n", re.S)
+#: Stands for a missing tree id while rows are joined.
+NO_ID = -(1 << 63)
 ESCAPED = re.compile(r"\\(.)", re.S)
 
 
@@ -100,11 +102,12 @@ def format_trees(messages: DataFrame, branches: int = 1, learn: str = "assistant
     ``messages`` has ``conv_id``, ``message_id`` (unique in a tree), ``parent_id``,
     ``role``, ``text`` and ``score``. Returns ``conv_id``, ``branch``, ``text`` and
     ``loss_spans``, the (start, end) of the parts to learn. A null role or text
-    counts as empty. ``conv_id`` must not be null.
+    counts as empty. Messages without a ``conv_id`` form one tree, without an id.
     """
+    messages = messages.withColumn("conv_id", F.coalesce(F.col("conv_id").cast("long"), F.lit(NO_ID)))
     turn = F.struct((-F.col("up")).alias("at"), F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     turns = best_paths(messages, branches).join(messages.select("conv_id", "message_id", "role", "text"), ["conv_id", "message_id"])
-    whole = turns.groupBy("conv_id", "branch").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    whole = turns.groupBy(F.nullif("conv_id", F.lit(NO_ID)).alias("conv_id"), "branch").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     spans_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,7 +15,7 @@ from collections.abc import Iterable, Mapping
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.llm.storage import stored
@@ -163,8 +163,27 @@ def mix_documents(docs: DataFrame, cycle: tuple[float, ...] = (5, 2, 1), doc_id:
     return mix_sources(sized, cycled_weights(names, cycle))
 
 
-def take_mix(docs: DataFrame, mix: DataFrame, doc_id: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` as often as the mix takes them, with their columns."""
-    taken = mix.where("copies > 0").select(F.col("doc_id").alias("_taken"), F.sequence(F.lit(1), "copies").alias("_copies"))
-    joined = docs.join(taken, docs[doc_id].eqNullSafe(taken["_taken"]))
-    return joined.withColumn("_copy", F.explode("_copies")).select(*[docs[c] for c in docs.columns])
+def take_mix(docs: DataFrame, mix: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+    """The rows of ``docs`` as often as the mix takes them, with their columns.
+
+    Rows that share an id, or have none, are matched by source and number of
+    words too; of those that agree in all three, any may take another's place.
+    """
+    mix = stored(mix.select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"), F.col("copies").alias("_copies")))
+    ids = mix.groupBy("_id").agg(F.count(F.lit(1)).alias("_rows"), F.max("_copies").alias("_copies"))
+    taken = _repeated(docs.join(ids.where("_rows = 1 and _copies > 0"), docs[doc_id].eqNullSafe(ids["_id"])), docs.columns)
+    shared = ids.where("_rows > 1").select(F.col("_id").alias("_shared"))
+    if shared.isEmpty():
+        return taken
+    is_shared = F.col("_id").eqNullSafe(F.col("_shared"))
+    alike = Window.partitionBy("_id", "_source", "_size")
+    offered = mix.join(shared, is_shared, "left_semi").withColumn("_row", F.row_number().over(alike.orderBy("_copies"))).where("_copies > 0")
+    asked = docs.withColumns({"_id": F.col(doc_id), "_source": F.col(source), "_size": count_words(text)})
+    asked = asked.join(shared, is_shared, "left_semi").withColumn("_row", F.row_number().over(alike.orderBy(F.xxhash64(text))))
+    same = [asked[c].eqNullSafe(offered[c]) for c in ("_id", "_source", "_size", "_row")]
+    return taken.union(_repeated(asked.join(offered, same), docs.columns))
+
+
+def _repeated(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The named columns of every row, ``_copies`` times."""
+    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*[f"`{c}`" for c in columns])

@@ -66,13 +66,15 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int = 20) -> DataFrame
     ``rank`` from 1, ``vec_id`` and ``score``; equal scores are ranked by
     ``vec_id``. A row is no neighbour of its own id. Vectors are compared with
     those of equal length; vectors that are null, zero or hold null or
-    non-finite numbers take no part.
+    non-finite numbers take no part. A query id asks once, with the least of its
+    vectors if there are several; a candidate row that is repeated counts as often.
     """
     sides = []
     for side in (queries, candidates):
         vectors = side.where(usable("embedding") & F.col("vec_id").isNotNull())
         sides.append(stored(vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"), F.size("embedding").alias("length"))))
     asked, offered = sides
+    asked = asked.groupBy("vec_id").agg(F.min("embedding").alias("embedding")).withColumn("length", F.size("embedding"))
     rows, columns = 1 + asked.count() // QUERY_GROUP, 1 + offered.count() // CANDIDATE_GROUP
     group = lambda n, salt: F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(n))
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))

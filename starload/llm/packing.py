@@ -128,17 +128,19 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id:
 def place_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``doc_id``, ``piece`` and ``length``.
 
-    Sequences are filled from offset 0 without gaps. Repeated rows each get a place.
+    Sequences are filled from offset 0 without gaps. Repeated rows each get a
+    place. Pieces are ranked by all their columns, so that a task that runs
+    again ranks them alike.
     """
     kept = stored(pieces)
     counts = {r["length"]: r["n"] for r in kept.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
     packing = Packing(counts, capacity)
     groups = 1 + sum(counts.values()) // RANKED
-    dealt = kept.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
+    dealt = kept.withColumn("_group", F.pmod(F.xxhash64(*kept.columns), F.lit(groups)))
     before = Window.partitionBy("length").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
     sizes = dealt.groupBy("length", "_group").agg(F.count(F.lit(1)).alias("n"))
     firsts = sizes.select("length", "_group", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_first"))
-    within = F.row_number().over(Window.partitionBy("length", "_group").orderBy("doc_id", "piece"))
+    within = F.row_number().over(Window.partitionBy("length", "_group").orderBy(*kept.columns))
     ranked = dealt.withColumn("_within", within).join(firsts, ["length", "_group"])
     table = np.array(packing.places, np.int64).reshape(-1, 6)
     keys = table[:, 0] << 48 | table[:, 1]

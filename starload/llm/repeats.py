@@ -197,11 +197,12 @@ def remove_repeats(docs: DataFrame, length: int = 200, doc_id: str = "doc_id", t
     Texts count as UTF-8 bytes, a null text as empty. Every occurrence is
     removed, overlapping ones too, judged on the texts as given. Returns
     ``doc_id``, ``n_bytes``, ``spans`` (removed stretches as start and end) and
-    ``kept``, the remaining bytes. Ids must be unique; rows without an id are
-    told apart by their texts.
+    ``kept``, the remaining bytes. If ids are missing or repeated, rows are told
+    apart by their texts too; a row that is there twice repeats itself.
     """
     named = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    named = named.withColumn("doc", F.coalesce("doc_id", F.xxhash64("text")))
+    unclear = named.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 or doc_id is null")
+    named = named.withColumn("doc", F.col("doc_id") if unclear.isEmpty() else F.xxhash64("doc_id", "text"))
     spans = repeated_spans(named.select("doc", "text"), length)
     listed = spans.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))

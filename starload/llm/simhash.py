@@ -17,7 +17,7 @@ from itertools import accumulate, combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.llm.components import connected_components
@@ -51,14 +51,19 @@ def fingerprint(text: str | None, shingle: int = 4) -> int:
 
 
 def fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 4) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (the 64 bits as a signed integer) of every document."""
+    """``doc_id``, ``text_hash`` and ``fingerprint`` (the 64 bits as a signed integer) of every document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = np.array([fingerprint(t.as_py(), shingle) for t in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits.view(np.int64))], ["doc_id", "fingerprint"])
+            bits = np.array([fingerprint(t.as_py(), shingle) for t in batch.column(2)], np.uint64)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(bits.view(np.int64))], ["doc_id", "text_hash", "fingerprint"])
 
-    ids = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    return ids.mapInArrow(run, "doc_id long, fingerprint long")
+    named = docs.select(*_row_key(doc_id, text), F.col(text).cast("string").alias("text"))
+    return named.mapInArrow(run, "doc_id long, text_hash long, fingerprint long")
+
+
+def _row_key(doc_id: str, text: str) -> list[Column]:
+    """What tells rows apart, also where an id is missing or repeated."""
+    return [F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(F.col(text).cast("string")).alias("text_hash")]
 
 
 def near_duplicates(docs: DataFrame, max_bits: int = 4, shingle: int = 4, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -67,24 +72,46 @@ def near_duplicates(docs: DataFrame, max_bits: int = 4, shingle: int = 4, doc_id
     Returns ``doc_id``, ``fingerprint`` and ``component_id``, the smallest
     document id of the group (the own id for a document without a partner).
     Null and empty texts have fingerprint zero and are linked like others. A
-    null id never names a group.
+    null id names a group only if all its ids are null.
     """
+    return _grouped(docs, max_bits, shingle, doc_id, text).select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
+
+
+def _grouped(docs: DataFrame, max_bits: int, shingle: int, doc_id: str, text: str) -> DataFrame:
+    """Every document's ``doc_id``, ``text_hash`` and ``fingerprint``, with the key of the ``first`` document of its group."""
     marked = stored(fingerprints(docs, doc_id, text, shingle))
-    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    distinct = marked.groupBy("fingerprint").agg(F.min(key).alias("first")).checkpoint()
     roots = connected_components(near_pairs(distinct.select("fingerprint"), max_bits))
     rooted = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
+        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
     )
-    groups = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = rooted.join(groups, "root").select("fingerprint", "component_id")
-    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    groups = rooted.groupBy("root").agg(F.min("first").alias("first"))
+    named = rooted.drop("first").join(groups, "root").select("fingerprint", "first")
+    return marked.join(named, "fingerprint")
 
 
 def drop_near_duplicates(docs: DataFrame, max_bits: int = 4, shingle: int = 4, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` without those that a document with a smaller id of their group stands for."""
-    groups = near_duplicates(docs, max_bits, shingle, doc_id, text)
-    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_copy"))
-    return docs.join(copies, docs[doc_id] == copies["_copy"], "left_anti")
+    """One row of each group of near copies, with all its columns: that with the smallest id.
+
+    A row without an id stays only if its whole group has none. Of rows that
+    agree in id and text, any one stays.
+    """
+    groups = stored(_grouped(docs, max_bits, shingle, doc_id, text))
+    stays = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    copies = groups.where(~stays).select("doc_id", "text_hash")
+    again = groups.where(stays).groupBy("doc_id", "text_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+
+    def matching(keys: DataFrame, how: str) -> DataFrame:
+        number, words = (F.col(c) for c in ("_doc_id", "_text_hash"))
+        keyed = docs.withColumns(dict(zip(("_doc_id", "_text_hash"), _row_key(doc_id, text))))
+        return keyed.join(keys, number.eqNullSafe(keys["doc_id"]) & (words == keys["text_hash"]), how)
+
+    added = ["_doc_id", "_text_hash"]
+    if again.isEmpty():
+        return matching(copies, "left_anti").drop(*added)
+    single = matching(copies.union(again), "left_anti")
+    return single.union(matching(again, "left_semi").dropDuplicates(added)).drop(*added)
 
 
 def near_pairs(distinct: DataFrame, max_bits: int) -> DataFrame:
