@@ -30,6 +30,7 @@ from starload.plans.loads import (
     dimension_keys,
     initial_load,
     load_facts,
+    recover_facts,
     resolve_fact_keys,
     run_cycle,
     timed_cycle,
@@ -37,7 +38,7 @@ from starload.plans.loads import (
 from starload.plans import staging
 from starload.plans.star import DIMENSIONS, REFRESH_ORDER, STAGERS
 from starload.plans.staging import stage_products
-from starload.plans.warehouse import LoadInterrupted, Warehouse
+from starload.plans.warehouse import LoadInterrupted, Warehouse, empty_like
 from starload.session import work_folder
 from starload.sources.extracts import Sources, source_quarantine, validation_report
 
@@ -384,6 +385,23 @@ def lookback_reload_late_orders(spark: SparkSession, source_dir: str) -> DataFra
     return _facts_with_identity(wh)
 
 
+def retry_unresolved_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines loaded later than due, once their customer or product had reached the warehouse.
+
+    The facts go to a table of their own that shares the dimensions of the cycle.
+    """
+    dims = loaded_warehouse(spark, source_dir)
+    src = Sources(spark, source_dir)
+    facts = _warehouse(spark, source_dir, "facts-recovered")
+    for day in _days(src):
+        load_facts(facts, src, day, LoadSettings(), dims=dims)
+        recover_facts(facts, src, day, LoadSettings(), dims=dims)
+    recovered = facts.recovered_facts()
+    if recovered is None:
+        recovered = empty_like(facts.facts()).withColumn("due_day", F.lit(None).cast("int"))
+    return recovered.select(*CYCLE_COLUMNS[:-1], "due_day", "LoadDay")
+
+
 def reconcile_incremental_with_full_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per load day: cycle facts against the same windows staged again in one pass."""
     src = Sources(spark, source_dir)

@@ -18,14 +18,14 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.functions.dates import OPEN_KEY, key_of, midnight, ntz
+from starload.functions.dates import OPEN_KEY, day_of, key_of, midnight, ntz
 from starload.operators.calendar import CalendarSpec, calendar_dimension, calendar_key
 from starload.operators.checks import first_failure
 from starload.operators.lookup import key_lookup, one_row_per_key
 from starload.operators.scd2 import refused_identities, scd2_merge, split_snapshot
 from starload.plans.star import DIMENSIONS, REFRESH_ORDER, STAGERS
-from starload.plans.staging import order_lines, stage_fact_lines
-from starload.plans.warehouse import Unit, Warehouse, empty_like
+from starload.plans.staging import covering_load, order_lines, stage_fact_lines
+from starload.plans.warehouse import RECOVERED, Unit, Warehouse, empty_like
 from starload.sources.extracts import Sources
 
 FACT_COLUMNS = [
@@ -268,6 +268,47 @@ def load_facts(
     return unit
 
 
+def recover_facts(
+    wh: Warehouse, src: Sources, day: dt.date, settings: LoadSettings, dims: Warehouse | None = None
+) -> Unit | None:
+    """Try lines that earlier loads left out again, with the dimensions and costs of ``day``.
+
+    Runs after the fact load of ``day``. Lines that now pass are appended to the
+    facts with the day on which they were due; the others wait for the next
+    load day. What waits is kept as the stage of this step, so each run reads
+    only the order lines of the load before and those still waiting.
+    """
+    dims = dims or wh
+    dk = key_of(day)
+    earlier = [u for u in wh.units("FactSales") if u.day_key < dk]
+    if not earlier or wh.is_logged(RECOVERED, dk):
+        return None
+    last = earlier[-1]
+    watermark = watermark_timestamp(dims, last.watermark_before) if last.watermark_before else None
+    waiting = _without(order_lines(src, day_of(last.day_key), watermark), wh.kept_by("FactSales", last.day_key))
+    if wh.is_logged(RECOVERED, last.day_key):
+        still = _without(wh.stage(RECOVERED, last.day_key), wh.kept_by(RECOVERED, last.day_key))
+        waiting = waiting.unionByName(still)
+    run = wh.new_run_id()
+    path, _ = wh.write("stage", RECOVERED, dk, run, waiting)
+    staged = stage_fact_lines(wh.spark.read.parquet(path), src, day)
+    keyed = resolve_fact_keys(staged, dimension_keys(dims, dk), settings.calendar, dk).where("reason is null")
+    due = covering_load(F.col("OrderDate"), [day_of(u.day_key) for u in earlier])
+    written = wh.write_unit(RECOVERED, dk, run, keyed.withColumn("due_day", due), F.lit("kept"))
+    if settings.after_write:
+        settings.after_write(RECOVERED, dk)
+    unit = Unit(RECOVERED, dk, run, written.kept, 0, last.day_key)
+    wh.commit(unit)
+    return unit
+
+
+def _without(lines: DataFrame, facts: DataFrame | None) -> DataFrame:
+    """Order lines that are not among ``facts``."""
+    if facts is None:
+        return lines
+    return lines.join(facts, lines["sales_order_detail_id"] == facts["SalesOrderDetailID"], "left_anti")
+
+
 def load_dimensions(wh: Warehouse, src: Sources, day: dt.date, settings: LoadSettings) -> None:
     """Load the four dimensions of ``day`` as concurrent Spark jobs.
 

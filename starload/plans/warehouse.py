@@ -12,7 +12,8 @@ the load log (``<root>/_meta/LogUpdate``, one folder per row):
 
 * a dimension is the closed parts of all its logged loads plus the open part
   of the latest one;
-* the fact table is the union of every logged ``FactSales`` unit;
+* the fact table is the union of every logged ``FactSales`` unit and of the
+  lines recovered by later loads;
 * quarantine and stage outputs are found through the same run ids.
 
 A load that stops before its log row leaves an unreferenced folder that no
@@ -41,6 +42,8 @@ from starload.functions.dates import OPEN_KEY, day_of
 
 # Names log rows that withdraw all units of a day and later ones.
 WITHDRAWN = "withdrawn"
+# Units of fact lines that an earlier load had to leave out.
+RECOVERED = "FactSalesRecovered"
 
 LOGGED_TABLES = ("DimCustomer", "DimEmployee", "DimProduct", "DimTerritory", "FactSales")
 
@@ -272,18 +275,35 @@ class Warehouse:
         return self.spark.read.parquet(self._part_path(u, "open")).drop("reason", "LoadDay")
 
     def facts(self) -> DataFrame:
-        """The facts of every logged load; loads without any are skipped."""
+        """The facts of every logged load and those recovered later; loads without any are skipped."""
         units = self.units("FactSales")
         if not units:
             raise LookupError(f"FactSales has no logged load in {self.root}")
         filled = [u for u in units if u.rows_written]
         facts = self._part(filled, "kept") if filled else empty_like(self.stage("FactSales", units[-1].day_key))
+        recovered = self.recovered_facts()
+        if recovered is not None:
+            facts = facts.unionByName(recovered.select(*facts.columns))
         return facts.drop("reason")
 
+    def recovered_facts(self) -> DataFrame | None:
+        """Facts loaded after the day on which they were due, with that ``due_day``."""
+        units = [u for u in self.units(RECOVERED) if u.rows_written]
+        return self._part(units, "kept") if units else None
+
+    def kept_by(self, table: str, day_key: int) -> DataFrame | None:
+        """Fact lines that one logged load kept; None if there are none."""
+        u = self.unit(table, day_key)
+        return self._part([u], "kept") if u and u.rows_written else None
+
     def quarantine(self, table: str) -> DataFrame | None:
-        """Rows rejected by the logged loads of ``table``."""
+        """Rows rejected by the logged loads of ``table``, without fact lines recovered since."""
         units = [u for u in self.units(table) if u.rows_quarantined]
-        return self._part(units, "quarantine") if units else None
+        if not units:
+            return None
+        rows = self._part(units, "quarantine")
+        recovered = self.recovered_facts() if table == "FactSales" else None
+        return rows if recovered is None else rows.join(recovered, "SalesOrderDetailID", "left_anti")
 
     def stage(self, table: str, day_key: int) -> DataFrame:
         """Stage input of a logged load, else the newest stage written for that day."""
