@@ -154,10 +154,17 @@ def order_lines(
     )
     if after is not None:
         header = header.where(F.col("order_date") > dates.ntz(after))
+        return lines_of(src, header, id_range(header))
     return lines_of(src, header)
 
 
-def lines_of(src: Sources, headers: DataFrame) -> DataFrame:
+def id_range(headers: DataFrame) -> Column:
+    """Condition on ``sales_order_id`` that holds for all of ``headers``; order lines outside it need not be read."""
+    least, most = headers.agg(F.min("sales_order_id"), F.max("sales_order_id")).first()
+    return F.lit(False) if least is None else F.col("sales_order_id").between(least, most)
+
+
+def lines_of(src: Sources, headers: DataFrame, within: Column | None = None) -> DataFrame:
     """Order lines of ``headers``, with repeated detail rows counted once.
 
     The join comes before the deduplication, so only the lines of the chosen
@@ -165,8 +172,11 @@ def lines_of(src: Sources, headers: DataFrame) -> DataFrame:
     shuffles (large windows) both sides are hash-partitioned by order id,
     which the deduplication on (order id, detail id) reuses without another
     shuffle; when the header side is broadcast only the window's lines move.
+    ``within`` is a condition that the scan of the detail table can apply.
     """
     detail = src.valid("sales_order_detail")
+    if within is not None:
+        detail = detail.where(within)
     return detail.join(headers, "sales_order_id").dropDuplicates(["sales_order_id", "sales_order_detail_id"])
 
 

@@ -2,9 +2,9 @@
 
 from collections import Counter
 
-from starload.functions.dates import key_of
+from starload.functions.dates import key_of, midnight
 from starload.plans.loads import LoadSettings, dimension_keys, load_facts, recover_facts, run_cycle
-from starload.plans.staging import windowed_lines
+from starload.plans.staging import order_lines, windowed_lines
 from starload.plans.warehouse import Warehouse
 from starload.session import shared_folder
 from starload.sources.extracts import Sources
@@ -39,3 +39,15 @@ def test_lines_are_recovered_on_the_first_day_that_knows_their_members(spark, da
     left = {r[0] for r in facts.quarantine("FactSales").select("SalesOrderDetailID").collect()}
     assert not left & set(want)
     assert facts.quarantine("FactSales").count() == cycle.quarantine("FactSales").join(facts.recovered_facts(), "SalesOrderDetailID", "left_anti").count()
+
+
+def test_a_load_window_reads_only_its_range_of_order_lines(spark, data_dir, capsys):
+    src = Sources(spark, f"{data_dir}/sf0.001")
+    days = src.extract_days()
+    lines = order_lines(src, days[1], midnight(days[0]))
+    lines.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(sales_order_id" in plan and "LessThanOrEqual(sales_order_id" in plan
+    want = windowed_lines(src, days).where(f"_load_day = {key_of(days[1])}")
+    assert sorted(r["sales_order_detail_id"] for r in lines.collect()) == sorted(r["sales_order_detail_id"] for r in want.collect())
+    assert order_lines(src, days[1], midnight(days[1])).count() == 0
