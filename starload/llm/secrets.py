@@ -25,8 +25,8 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 #: Parts that count only together.
-IDENTIFIER = re.compile(r"""\b(?:user(?:name)?|login|account|client_?id|access_?key(?:_?id)?)["']?\x20*[:=]\x20*["']?([A-Za-z0-9_.@+-]{3,})""", re.I | re.A)
-SECRET = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{32,128}={0,2}(?![A-Za-z0-9+/_=-])")
+IDENTIFIER = re.compile(r"""\b(?:user(?:name)?|login|account(?:_?name)?|client_?id|access_?key(?:_?id)?)["']?\x20*[:=]\x20*["']?([A-Za-z0-9_.@+-]{3,})""", re.I | re.A)
+SECRET = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{32,128}={0,2}(?![A-Za-z0-9+/_=-])")
 ENDPOINT = re.compile(r"""\b(?:[a-z][a-z0-9+.-]*://[^\s"'<>]{4,}|[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+:[0-9]{2,5}\b)""")
 PARAGRAPH = re.compile(r"\n[\x20\t\r]*\n")
 #: Characters that may lie between two parts of one credential.
@@ -54,7 +54,8 @@ def link_parts(text: str, sure: list[Span], reach: int = REACH) -> list[Span]:
     """Weak candidates that complete each other: an identifier and a secret, and the addresses beside them.
 
     Two parts belong together if they lie in one paragraph with at most
-    ``reach`` characters between them.
+    ``reach`` characters between them. An identifier whose own value looks
+    random counts as both.
     """
     secrets = [(*m.span(), "secret") for m in SECRET.finditer(text) if looks_random(m[0]) and not _inside(m.span(), sure)]
     if not secrets:
