@@ -3,10 +3,12 @@
 Every source gets a number of words to contribute. A source that has more
 than that gives some of its documents, one that has less gives all of them
 and some twice. Which ones is drawn by the cube method: all documents of a
-source start with the same probability; then, a few at a time, probabilities
-move in directions that change neither the expected words nor the expected
-documents, until each has reached zero or one. The few that no direction is
-left for are drawn last, so totals miss their targets by a few documents.
+source start with the same probability; then probabilities move in directions
+that change neither the expected words nor the expected documents, until each
+has reached zero or one. The longest documents are decided first, while many
+shorter ones can make up for them. The few that no direction is left for are
+drawn last; they are short, so totals miss their targets by a few words. Only
+a document that is too long for all others of its source leaves a larger gap.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from starload.llm.storage import stored
 #: Documents that one task balances at a time; what they leave open is balanced again, together.
 GROUP = 20_000
 CERTAIN = 1e-9
+#: Shorter documents that are asked first to make up for a longer one.
+NEXT = 64
 
 
 def source_targets(sizes: Mapping[str | None, int], weights: Mapping[str | None, float], share: float = 1.5, most: float = 2.0) -> dict[str | None, float]:
@@ -87,10 +91,10 @@ def _draw(rows: DataFrame, groups: int, seed: int) -> DataFrame:
     final = groups == 1
 
     def run(part: pd.DataFrame) -> pd.DataFrame:
-        # The longest first: what is still open at the end is short.
         part = part.sort_values(["size", "order", "doc_id"], ascending=[False, True, True], ignore_index=True)
         random = np.random.default_rng([seed, len(part), int(part["order"].iloc[0]) & 0xFFFFFFFF])
-        chance = balance(part["chance"].to_numpy(), part["size"].to_numpy(), random)
+        chance = decide_longest(part["chance"].to_numpy(), part["size"].to_numpy(), random)
+        chance = balance(chance, part["size"].to_numpy(), random)
         if final:
             chance = land(chance, part["size"].to_numpy(), random)
         extra = pd.Series(np.rint(chance), dtype="Int32").where((chance == 0) | (chance == 1))
@@ -101,6 +105,65 @@ def _draw(rows: DataFrame, groups: int, seed: int) -> DataFrame:
     return grouped.groupBy("source", "group").applyInPandas(run, fields)
 
 
+def decide_longest(chance: np.ndarray, size: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Draw one document after another, and let shorter ones make up for each; ``size`` falls.
+
+    The next shorter ones take over the difference in expected words and
+    documents, by the room that their chances have; as many take part as are
+    needed. If all together cannot keep both, they keep the words as far as they
+    can. The last ones, with room for less than one document, stay open.
+    """
+    chance, size = chance.astype(float), size.astype(float)
+    room = np.minimum(chance, 1 - chance)
+    left = room.sum()
+    for i, draw in enumerate(random.random(len(chance)).tolist()):
+        left -= room[i]
+        if left < 1:
+            break
+        p = float(chance[i])
+        if not 0 < p < 1:
+            continue
+        most, end, parts = 1 / max(p, 1 - p), i + 1, None
+        while parts is None:
+            end += max(NEXT, 3 * (end - i - 1))
+            free = room[i + 1 : end]
+            parts = _parts(free, size[i + 1 : end], size[i], most, end >= len(chance))
+        taken = float(draw < p)
+        moved = chance[i + 1 : end] - (taken - p) * parts * free
+        moved[moved < CERTAIN] = 0.0
+        moved[moved > 1 - CERTAIN] = 1.0
+        left -= free.sum()
+        chance[i], chance[i + 1 : end] = taken, moved
+        room[i + 1 : end] = np.minimum(moved, 1 - moved)
+        left += room[i + 1 : end].sum()
+    return chance
+
+
+def _parts(free: np.ndarray, size: np.ndarray, words: float, most: float, last: bool) -> np.ndarray | None:
+    """What share of its room each document gives to make up for one of ``words``; None if ``most`` is too little.
+
+    The longer half gives, and the shorter half gives or takes, so that words
+    and documents stay the same. If these are the last that can be asked, the
+    words come first.
+    """
+    upto = np.cumsum(free)
+    half = int(np.searchsorted(upto, upto[-1] / 2, "right"))
+    long, short = free[:half].sum(), free[half:].sum()
+    long_words, short_words = free[:half] @ size[:half], free[half:] @ size[half:]
+    apart = short * long_words - long * short_words
+    if apart > CERTAIN * short * long_words:
+        gives = (short * words - short_words) / apart, (long_words - long * words) / apart
+    elif long and (not long_words or long_words > (1 - CERTAIN) * words * long):
+        gives = (min(1 / (long + short), most if last else np.inf),) * 2
+    else:
+        gives = np.inf, np.inf
+    if gives[0] > most:
+        if not last:
+            return None
+        gives = most, min((words - most * long_words) / short_words if short_words else 0.0, most)
+    return np.repeat(gives, (half, len(free) - half))
+
+
 def balance(chance: np.ndarray, size: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Move probabilities, three at a time, without changing their sum or the expected size.
 
@@ -110,7 +173,7 @@ def balance(chance: np.ndarray, size: np.ndarray, random: np.random.Generator) -
     sizes = size.tolist()
     draws = iter(random.random(len(chance) + 3).tolist())
     held: list[int] = []
-    for i in range(len(chance)):
+    for i in [i for i, p in enumerate(chance) if 0 < p < 1]:
         held.append(i)
         if len(held) == 3:
             a, b, c = (sizes[k] for k in held)
