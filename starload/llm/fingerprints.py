@@ -116,9 +116,9 @@ def fingerprint(text: Column | str) -> Column:
     return F.arrow_udf(run, "string")(text)
 
 
-def likeness(a: Column | str, b: Column | str) -> Column:
-    """Share of equal samples, 0 to 1, of two fingerprints. Texts without words are alike, but unlike all others."""
-    a, b = (F.col(c) if isinstance(c, str) else c for c in (a, b))
+def likeness(a: str, b: str) -> Column:
+    """Share of equal samples, 0 to 1, of two columns of fingerprints. Texts without words are alike, but unlike all others."""
+    a, b = F.col(a), F.col(b)
     sample = lambda c, i: F.substr(c, i * DIGITS + 1, F.lit(DIGITS))
     equal = F.filter(F.sequence(F.lit(0), F.lit(SAMPLES - 1)), lambda i: sample(a, i) == sample(b, i))
     return F.when(a == b, 1.0).when((a == "") | (b == ""), 0.0).otherwise(F.size(equal) / SAMPLES)

@@ -44,7 +44,8 @@ def test_likeness_of_odd_texts(spark):
     # Clashing names: columns that the operator could use itself.
     rows = [("b a  b\n", "a b b", 1), ("a b", "a b b", 2), (None, " \t", 3), ("", "a", 4), ("漢字", "漢字", 5), ("x " * 300_000, "x " * 300_000 + "y", 6)]
     df = spark.createDataFrame(rows, "text string, other string, fingerprint int")
-    got = df.select("fingerprint", likeness(fingerprint("text"), fingerprint("other")).alias("near")).collect()
+    marked = df.select("fingerprint", fingerprint("text").alias("a"), fingerprint("other").alias("b"))
+    got = marked.select("fingerprint", likeness("a", "b").alias("near")).collect()
     near = {r["fingerprint"]: r["near"] for r in got}
     assert (near[1], near[3], near[4], near[5]) == (1, 1, 0, 1) and 0.3 < near[2] < 1 and near[6] > 0.9
     assert df.where("false").select(fingerprint("text")).count() == 0
