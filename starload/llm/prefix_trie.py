@@ -150,11 +150,12 @@ def places_in_list(links: DataFrame) -> DataFrame:
 
 def _follow(state: DataFrame, looking: Column) -> DataFrame:
     """Let elements move on for as long as they are ``looking``."""
-    state = state.checkpoint()
+    state = stored(state)
     while not state.where(looking).isEmpty():
         reached = state.select(F.col("id").alias("at"), F.col("at").alias("further"), F.col("steps").alias("more"))
         moved = state.where(looking).join(reached, "at").select("id", F.col("further").alias("at"), (F.col("steps") + F.col("more")).alias("steps"))
-        state = state.where(~looking | F.col("at").isNull()).union(moved).checkpoint()
+        # Files are read in parts of a fixed size, so the number of tasks does not grow with the rounds.
+        state = stored(state.where(~looking | F.col("at").isNull()).union(moved))
     return state
 
 
