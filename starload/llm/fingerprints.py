@@ -25,9 +25,9 @@ SAMPLES = 64
 #: Hex digits of one sample; different samples agree by chance once in 65,536 times.
 DIGITS = 4
 #: Bytes of text handled at once; words that recur among them are drawn once.
-SLICE_BYTES = 16_000_000
+SLICE_BYTES = 4_000_000
 #: Words of texts whose drawn numbers are compared at once.
-AT_ONCE = 8000
+AT_ONCE = 2000
 ODD = [np.uint64(n) for n in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 
 
