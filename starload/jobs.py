@@ -4,7 +4,8 @@ The source folder holds one parquet file per order-entry table. Jobs that need
 the loaded warehouse run the load cycle into a folder under the session's
 ``spark.checkpoint.dir`` (see :func:`starload.session.work_folder`). Loads are
 logged and idempotent, so the first job builds the warehouse and later jobs
-over the same sources and code reuse it; a stopped build resumes.
+over the same sources reuse it; a stopped build resumes. Each job first looks
+whether source tables have changed, and loads the days anew that this affects.
 
 Load days are the extract days found in the sources: the first is the first
 load, each later one a refresh followed by an incremental fact load.
@@ -29,11 +30,13 @@ from starload.plans.loads import (
     LoadSettings,
     dimension_keys,
     initial_load,
+    load_changes,
     load_facts,
     recover_facts,
     resolve_fact_keys,
     run_cycle,
     timed_cycle,
+    withdraw_changed_days,
 )
 from starload.plans import staging
 from starload.plans.star import DIMENSIONS, REFRESH_ORDER, STAGERS
@@ -72,7 +75,9 @@ def _warehouse(spark: SparkSession, source_dir: str, name: str = "warehouse") ->
 def loaded_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     """The warehouse after the full load cycle over every extract."""
     src = Sources(spark, source_dir)
-    return run_cycle(_warehouse(spark, source_dir), src, _days(src))
+    wh = _warehouse(spark, source_dir)
+    load_changes(wh, src, _days(src))
+    return wh
 
 
 def first_loaded_warehouse(spark: SparkSession, source_dir: str) -> tuple[Warehouse, dt.date]:
@@ -80,6 +85,7 @@ def first_loaded_warehouse(spark: SparkSession, source_dir: str) -> tuple[Wareho
     src = Sources(spark, source_dir)
     days = _days(src)
     wh = _warehouse(spark, source_dir)
+    withdraw_changed_days(wh, src, days)
     initial_load(wh, src, days[0], LoadSettings())
     return wh, days[0]
 
@@ -256,7 +262,7 @@ def refresh_same_extract_twice(spark: SparkSession, source_dir: str) -> DataFram
     wh = loaded_warehouse(spark, source_dir)
     dk = key_of(days[1])
     history = wh.dimension("DimCustomer", dk)
-    staged = wh.stage("DimCustomer", dk)
+    staged = wh.load_input("DimCustomer", dk)
     return audits.refresh_again_differences(
         history, staged, DIMENSIONS["DimCustomer"], days[1], ["CustomerID", "Type", "ValidFrom"]
     )
@@ -277,7 +283,7 @@ def refresh_history_compat_mode(spark: SparkSession, source_dir: str) -> DataFra
         spec = DIMENSIONS[table]
         history = wh.dimension(table, key_of(days[0])).select(*spec.history_columns)
         for day in days[1:]:
-            members, _ = split_snapshot(wh.stage(table, key_of(day)), spec)
+            members, _ = split_snapshot(wh.load_input(table, key_of(day)), spec)
             history = scd2_merge_compat(history, members, spec, day).checkpoint()
         ident = F.concat_ws("|", *[F.col(c).cast("string") for c in spec.identity])
         parts.append(
@@ -380,6 +386,7 @@ def lookback_reload_late_orders(spark: SparkSession, source_dir: str) -> DataFra
     dims = loaded_warehouse(spark, source_dir)
     wh = _warehouse(spark, source_dir, "lookback")
     settings = LoadSettings(lookback=True)
+    withdraw_changed_days(wh, src, _days(src), lookback=True)
     for day in _days(src):
         load_facts(wh, src, day, settings, dims=dims)
     return _facts_with_identity(wh)
@@ -393,6 +400,7 @@ def retry_unresolved_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     dims = loaded_warehouse(spark, source_dir)
     src = Sources(spark, source_dir)
     facts = _warehouse(spark, source_dir, "facts-recovered")
+    withdraw_changed_days(facts, src, _days(src))
     for day in _days(src):
         load_facts(facts, src, day, LoadSettings(), dims=dims)
         recover_facts(facts, src, day, LoadSettings(), dims=dims)

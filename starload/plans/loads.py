@@ -23,9 +23,10 @@ from starload.operators.calendar import CalendarSpec, calendar_dimension, calend
 from starload.operators.checks import first_failure
 from starload.operators.lookup import key_lookup, one_row_per_key
 from starload.operators.scd2 import refused_identities, scd2_merge, split_snapshot
+from starload.plans.changes import changed_days, file_digest, row_digests
 from starload.plans.star import DIMENSIONS, REFRESH_ORDER, STAGERS
 from starload.plans.staging import covering_load, order_lines, stage_fact_lines
-from starload.plans.warehouse import RECOVERED, Unit, Warehouse, empty_like
+from starload.plans.warehouse import LOGGED_TABLES, RECOVERED, Unit, Warehouse, empty_like
 from starload.sources.extracts import Sources
 
 FACT_COLUMNS = [
@@ -287,7 +288,7 @@ def recover_facts(
     watermark = watermark_timestamp(dims, last.watermark_before) if last.watermark_before else None
     waiting = _without(order_lines(src, day_of(last.day_key), watermark), wh.kept_by("FactSales", last.day_key))
     if wh.is_logged(RECOVERED, last.day_key):
-        still = _without(wh.stage(RECOVERED, last.day_key), wh.kept_by(RECOVERED, last.day_key))
+        still = _without(wh.load_input(RECOVERED, last.day_key), wh.kept_by(RECOVERED, last.day_key))
         waiting = waiting.unionByName(still)
     run = wh.new_run_id()
     path, _ = wh.write("stage", RECOVERED, dk, run, waiting)
@@ -371,6 +372,52 @@ def reload_from(
     return run_cycle(wh, src, days, settings)
 
 
+def withdraw_changed_days(
+    wh: Warehouse, src: Sources, days: list[dt.date], lookback: bool = False
+) -> dt.date | None:
+    """Take back what was loaded from rows that have changed since; the next cycle loads these days again.
+
+    That is the first load day with other source rows than before, or with steps
+    missing before a loaded day, and every later one. Returns it, or None if all
+    that is loaded still holds. Rows count, not their order or files; while no
+    file has changed, none is read.
+    """
+    keys = [key_of(d) for d in days]
+    noted = wh.noted_sources()
+    files = file_digest(src)
+    logged: dict[str, set[int]] = {}
+    for u in wh.units():
+        if u.table in LOGGED_TABLES:
+            logged.setdefault(u.table, set()).add(u.day_key)
+    stale = {k for done in logged.values() for k in [*keys, *done] if k < max(done) and k not in done or k in done and k not in keys}
+    same_files = noted is not None and files is not None and noted[:2] == (keys, files)
+    if not same_files:
+        now = {(r["source"], r["day"]): r["digest"] for r in row_digests(src, days, lookback).collect()}
+        loaded = set().union(*logged.values())
+        stale |= loaded & {key_of(d) for d in changed_days(noted[2] if noted else {}, now, days)}
+    first = min(stale, default=None)
+    if first is not None:
+        wh.withdraw(first)
+    # Noted only after the withdrawal: if a run stops in between, the next one finds the change again.
+    if not same_files:
+        wh.note_sources(keys, files, now)
+    return first and day_of(first)
+
+
+def load_changes(
+    wh: Warehouse, src: Sources, days: list[dt.date] | None = None, settings: LoadSettings | None = None
+) -> list[dt.date]:
+    """Bring the warehouse up to date with its sources: load missing and changed days, and those after them.
+
+    Returns the days that were loaded.
+    """
+    days = days or src.extract_days()
+    withdraw_changed_days(wh, src, days)
+    due = [d for d in days if not all(wh.is_logged(t, key_of(d)) for t in LOGGED_TABLES)]
+    run_cycle(wh, src, days, settings)
+    return due
+
+
 def timed_cycle(wh: Warehouse, src: Sources, settings: LoadSettings | None = None) -> list[tuple[int, str, int, float]]:
     """Run the cycle into an empty warehouse, one step after another.
 

@@ -195,10 +195,15 @@ def windowed_lines(src: Sources, load_days: list[dt.date]) -> DataFrame:
     when it was entered by the end of that load day, the rule each load
     applies on its own. The detail table is joined once for all windows.
     """
-    header = src.valid("sales_order_header").withColumn("_load_day", covering_load(F.col("order_date"), load_days))
-    ran_at = F.to_timestamp_ntz(F.date_add(F.to_date(F.col("_load_day").cast("string"), "yyyyMMdd"), 1))
-    visible = header.where(F.col("_load_day").isNotNull() & (F.col("modified_date") < ran_at))
-    return lines_of(src, visible)
+    due = covering_load(F.col("order_date"), load_days)
+    ran_at = F.to_timestamp_ntz(F.date_add(F.to_date(due.cast("string"), "yyyyMMdd"), 1))
+    return lines_of_loads(src, F.when(F.col("modified_date") < ran_at, due))
+
+
+def lines_of_loads(src: Sources, load_day: Column) -> DataFrame:
+    """Lines of all orders for which ``load_day`` gives a day, tagged with it as ``_load_day``."""
+    headers = src.valid("sales_order_header").withColumn("_load_day", load_day)
+    return lines_of(src, headers.where(F.col("_load_day").isNotNull()))
 
 
 def tagged_by_day(frames: list[tuple[dt.date, DataFrame]], column: str = "_load_day") -> DataFrame:

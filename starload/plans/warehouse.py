@@ -33,7 +33,6 @@ import threading
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,6 +44,17 @@ WITHDRAWN = "withdrawn"
 # Units of fact lines that an earlier load had to leave out.
 RECOVERED = "FactSalesRecovered"
 
+_SOURCES_SCHEMA = T.StructType(
+    [
+        T.StructField("Days", T.ArrayType(T.IntegerType())),
+        T.StructField("Files", T.StringType()),
+        T.StructField("Digests", T.ArrayType(T.StructType([
+            T.StructField("source", T.StringType()), T.StructField("day", T.IntegerType()), T.StructField("digest", T.StringType())
+        ]))),
+        T.StructField("NotedAt", T.TimestampNTZType()),
+    ]
+)
+
 LOGGED_TABLES = ("DimCustomer", "DimEmployee", "DimProduct", "DimTerritory", "FactSales")
 
 _REGISTRY_SCHEMA = T.StructType(
@@ -113,20 +123,20 @@ class Warehouse:
 
     def _read_rows(self, name: str) -> list[tuple]:
         if name not in self._cache:
-            try:
-                reader = self.spark.read.schema(_REGISTRY_SCHEMA).option("recursiveFileLookup", "true")
-                self._cache[name] = [tuple(r) for r in reader.parquet(self._registry_path(name)).collect()]
-            except AnalysisException as error:
-                if error.getCondition() != "PATH_NOT_FOUND":
-                    raise
-                self._cache[name] = []
+            self._cache[name] = [tuple(r) for r in self._meta_table(name, _REGISTRY_SCHEMA).collect()]
         return self._cache[name]
 
-    def _registry(self, name: str, newest: bool = False) -> list[Unit]:
+    def _meta_table(self, name: str, schema: T.StructType) -> DataFrame:
+        """A table that grows by one folder at a time; it starts with an empty one, so that it can always be read."""
+        path = self._registry_path(name)
+        self.spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{path}/start")
+        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+
+    def _registry(self, name: str) -> list[Unit]:
         first: dict[tuple[str, int], tuple] = {}
         rows = list(self._rows(name))
         withdrawn = [(r[1], r[-1]) for r in rows if r[0] == WITHDRAWN]
-        for r in sorted(rows, key=lambda r: r[-1], reverse=newest):
+        for r in sorted(rows, key=lambda r: r[-1]):
             if r[0] != WITHDRAWN and not any(r[1] >= day and r[-1] <= at for day, at in withdrawn):
                 first.setdefault((r[0], r[1]), r)
         return [Unit(*r[:7], r[7] or 0) for r in sorted(first.values(), key=lambda r: (r[0], r[1]))]
@@ -227,6 +237,16 @@ class Warehouse:
         """Take back every unit committed so far for ``day_key`` and later days."""
         self._register("LogUpdate", Unit(WITHDRAWN, day_key, self.new_run_id(), 0, 0, None))
 
+    def note_sources(self, days: list[int], files: str | None, digests: dict[tuple[str, int], str]) -> None:
+        """Keep what the sources are like from which the load days are about to be loaded."""
+        row = (days, files, [(source, day, d) for (source, day), d in digests.items()], dt.datetime.now())
+        self.spark.createDataFrame([row], _SOURCES_SCHEMA).coalesce(1).write.parquet(f"{self._registry_path('Sources')}/{uuid.uuid4().hex}")
+
+    def noted_sources(self) -> tuple[list[int], str | None, dict[tuple[str, int], str]] | None:
+        """The latest note of :meth:`note_sources`: load days, digest of the files, and of rows by source and day."""
+        last = self._meta_table("Sources", _SOURCES_SCHEMA).orderBy(F.desc("NotedAt")).first()
+        return last and (last["Days"], last["Files"], {(r["source"], r["day"]): r["digest"] for r in last["Digests"]})
+
     def register_stage(self, table: str, day_key: int, run_id: str, rows: int) -> None:
         self._register("Stage", Unit(table, day_key, run_id, rows, 0, None))
 
@@ -280,7 +300,7 @@ class Warehouse:
         if not units:
             raise LookupError(f"FactSales has no logged load in {self.root}")
         filled = [u for u in units if u.rows_written]
-        facts = self._part(filled, "kept") if filled else empty_like(self.stage("FactSales", units[-1].day_key))
+        facts = self._part(filled, "kept") if filled else empty_like(self.load_input("FactSales", units[-1].day_key))
         recovered = self.recovered_facts()
         if recovered is not None:
             facts = facts.unionByName(recovered.select(*facts.columns))
@@ -306,13 +326,18 @@ class Warehouse:
         return rows if recovered is None else rows.join(recovered, "SalesOrderDetailID", "left_anti")
 
     def stage(self, table: str, day_key: int) -> DataFrame:
-        """Stage input of a logged load, else the newest stage written for that day."""
+        """What was staged last for a day, by a load or on its own."""
+        staged = [r for name in ("Stage", "LogUpdate") for r in self._rows(name) if r[0] == table and r[1] == day_key]
+        if not staged:
+            raise LookupError(f"no stage of {table} for {day_key}")
+        run_id = max(staged, key=lambda r: r[-1])[2]
+        return self.spark.read.parquet(self.unit_path("stage", table, day_key, run_id))
+
+    def load_input(self, table: str, day_key: int) -> DataFrame:
+        """The stage from which the logged load of a day was made, whatever was staged since."""
         u = self.unit(table, day_key)
         if u is None:
-            staged = [s for s in self._registry("Stage", newest=True) if s.table == table and s.day_key == day_key]
-            if not staged:
-                raise LookupError(f"no stage of {table} for {day_key}")
-            u = staged[-1]
+            raise LookupError(f"{table} has no logged load for {day_key} in {self.root}")
         return self.spark.read.parquet(self.unit_path("stage", table, day_key, u.run_id))
 
     def load_days(self, table: str) -> list[dt.date]:

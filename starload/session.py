@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
@@ -34,23 +33,12 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-@lru_cache(maxsize=1)
-def code_fingerprint() -> str:
-    """Digest of this package's source, so outputs of older code are never reused."""
-    h = hashlib.sha1()
-    base = os.path.dirname(__file__)
-    for folder, _, files in sorted(os.walk(base)):
-        for name in sorted(files):
-            if name.endswith((".py", ".sql")):
-                path = os.path.join(folder, name)
-                h.update(os.path.relpath(path, base).encode())
-                with open(path, "rb") as fh:
-                    h.update(fh.read())
-    return h.hexdigest()[:12]
+#: Raise this when a new version of the library loads other results or writes other files, so that old ones are not read.
+FORMAT = 3
 
 
 def work_folder(spark: SparkSession, source_dir: str, name: str) -> str:
-    """Folder for outputs derived from ``source_dir`` by this code version."""
+    """Folder for outputs derived from ``source_dir``, for one format of the library's tables."""
     location = source_dir if "://" in source_dir else os.path.abspath(source_dir)
-    digest = hashlib.sha1(f"{location}|{code_fingerprint()}".encode()).hexdigest()[:16]
+    digest = hashlib.sha1(f"{location}|{FORMAT}".encode()).hexdigest()[:16]
     return f"{shared_folder(spark)}/starload/{digest}/{name}"

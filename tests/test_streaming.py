@@ -109,10 +109,12 @@ def test_single_pass_batch_equals_one_branch_per_load_day(spark, source):
     branches = []
     for day in days:
         lines = lines_of(src, valid.where(F.col("_in_force") == key_of(day)).drop("_in_force"))
-        staged = stage_fact_lines(lines, src, day)
+        staged = stage_fact_lines(lines, src, day, how="left")
         branches.append(resolve_fact_keys(staged, dimension_keys(dims, key_of(day)), CalendarSpec(), None))
     separate = reduce(DataFrame.unionByName, branches)
     cols = separate.columns
+    unpriced = separate.where(F.col("Profit").isNull())
+    assert unpriced.count() > 0 and unpriced.where(F.col("reason").isNull()).count() == 0
     assert sorted(map(tuple, single.select(*cols).collect()), key=repr) == sorted(
         map(tuple, separate.collect()), key=repr
     )
