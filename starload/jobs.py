@@ -31,6 +31,7 @@ from starload.plans.loads import (
     dimension_keys,
     initial_load,
     load_changes,
+    load_dimension,
     load_facts,
     recover_facts,
     resolve_fact_keys,
@@ -39,6 +40,7 @@ from starload.plans.loads import (
     withdraw_changed_days,
 )
 from starload.plans import staging
+from starload.plans.late_extracts import load_late_dimension
 from starload.plans.star import DIMENSIONS, REFRESH_ORDER, STAGERS
 from starload.plans.staging import stage_products
 from starload.plans.warehouse import LoadInterrupted, Warehouse, empty_like
@@ -231,6 +233,22 @@ def refresh_dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     return _history(spark, source_dir, "DimCustomer")
 
 
+def load_late_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer history if the second extract arrives only after all later ones were loaded."""
+    src = Sources(spark, source_dir)
+    days = _days(src, at_least=3)
+    wh = _warehouse(spark, source_dir, f"late-extract-{Warehouse.new_run_id()}")
+    for day in [days[0], *days[2:]]:
+        load_dimension(wh, src, "DimCustomer", day, LoadSettings())
+    load_late_dimension(wh, src, "DimCustomer", days[1])
+    return wh.dimension("DimCustomer").select(*DIMENSIONS["DimCustomer"].history_columns)
+
+
+def customer_territory_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Territory and sales group of every customer, period by period."""
+    return reports.customer_territory_timeline(loaded_warehouse(spark, source_dir))
+
+
 def versions_closed_on(spark: SparkSession, source_dir: str) -> DataFrame:
     """Territory versions closed by the first refresh (valid through the day before it)."""
     src = Sources(spark, source_dir)

@@ -22,7 +22,7 @@ from starload.functions.dates import OPEN_KEY, day_of, key_of, midnight, ntz
 from starload.operators.calendar import CalendarSpec, calendar_dimension, calendar_key
 from starload.operators.checks import first_failure
 from starload.operators.lookup import key_lookup, one_row_per_key
-from starload.operators.scd2 import refused_identities, scd2_merge, split_snapshot
+from starload.operators.scd2 import DimensionSpec, refused_identities, scd2_merge, split_snapshot
 from starload.plans.changes import changed_days, file_digest, row_digests
 from starload.plans.star import DIMENSIONS, REFRESH_ORDER, STAGERS
 from starload.plans.staging import covering_load, order_lines, stage_fact_lines
@@ -107,6 +107,28 @@ def _empty_history(members: DataFrame, spec) -> DataFrame:
     )
 
 
+def next_history(
+    opened: DataFrame | None, members: DataFrame, rejected: DataFrame, spec: DimensionSpec, day: dt.date, used: int, settings: LoadSettings
+) -> DataFrame:
+    """Versions after a snapshot is compared with those ``opened`` before, or after a first load if there are none.
+
+    Closed versions of earlier loads take no part. New keys follow ``used``.
+    """
+    if opened is None:
+        first = scd2_merge(_empty_history(members, spec), members, spec, day, after=used)
+        return first.withColumn("ValidFrom", F.lit(settings.history_start).cast("int"))
+    return scd2_merge(opened, members, spec, day, after=used, untouched=refused_identities(rejected, spec))
+
+
+def dimension_part() -> Column:
+    """Unit part of a dimension row: rejected, still open, or closed."""
+    return (
+        F.when(F.col("reason").isNotNull(), F.lit("quarantine"))
+        .when(F.col("ValidTo") == F.lit(OPEN_KEY), F.lit("open"))
+        .otherwise(F.lit("closed"))
+    )
+
+
 def load_dimension(
     wh: Warehouse, src: Sources, table: str, day: dt.date, settings: LoadSettings
 ) -> Unit | None:
@@ -130,24 +152,12 @@ def load_dimension(
 
     members, rejected = split_snapshot(staged, spec)
     last = wh.last_unit(table)
-    if previous is None:
-        history = scd2_merge(_empty_history(members, spec), members, spec, day, after=0)
-        history = history.withColumn("ValidFrom", F.lit(settings.history_start).cast("int"))
-    else:
-        # Only open versions take part; closed history stays in earlier units.
-        history = scd2_merge(
-            wh.open_versions(table), members, spec, day, after=last.max_key or 0,
-            untouched=refused_identities(rejected, spec),
-        )
+    opened = wh.open_versions(table) if last else None
+    history = next_history(opened, members, rejected, spec, day, (last.max_key or 0) if last else 0, settings)
     rows = history.select(*spec.history_columns).unionByName(
         rejected.withColumn("LoadDay", F.lit(dk)), allowMissingColumns=True
     )
-    part = (
-        F.when(F.col("reason").isNotNull(), F.lit("quarantine"))
-        .when(F.col("ValidTo") == F.lit(OPEN_KEY), F.lit("open"))
-        .otherwise(F.lit("closed"))
-    )
-    written = wh.write_unit(table, dk, run, rows, part, key=spec.surrogate)
+    written = wh.write_unit(table, dk, run, rows, dimension_part(), key=spec.surrogate)
     if settings.after_write:
         settings.after_write(table, dk)
     # A key stays used when the version that holds it is closed and left behind in an earlier unit.

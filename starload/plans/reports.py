@@ -26,6 +26,7 @@ from starload.functions.dates import (
 )
 from starload.functions.text import comparable
 from starload.operators.frequent import frequent_items
+from starload.operators.timeline import align_histories
 from starload.plans.star import DIMENSIONS
 from starload.plans.warehouse import Warehouse
 
@@ -455,3 +456,19 @@ def fact_products(wh: Warehouse) -> DataFrame:
     return wh.facts().join(versions, "P_ID").select(
         "SalesOrderDetailID", "ProductID", "ProductValidFrom", "ProductionCost", "Profit", "LoadDay"
     )
+
+
+def customer_territory_timeline(wh: Warehouse) -> DataFrame:
+    """Which territory version, and so which sales group, applied to each customer version in which period.
+
+    A customer names its territory by name and country. Letter case and trailing
+    spaces are ignored; of several territories the one with the lowest id applies.
+    """
+    place = lambda df, name: df.withColumns({"_name": comparable(F.col(name)), "_country": comparable(F.col("CountryCode"))})
+    periods = align_histories(
+        place(wh.dimension("DimCustomer"), "TerritoryName"), place(wh.dimension("DimTerritory"), "Name"), ["_name", "_country"], "TerritoryID"
+    )
+    return periods.select(
+        "CustomerID", "Type", "PeriodFrom", "PeriodTo", F.col("ValidFrom").alias("CustomerValidFrom"),
+        "version.TerritoryID", F.col("version.ValidFrom").alias("TerritoryValidFrom"), "version.Group",
+    )

@@ -23,7 +23,12 @@ fact unit is never read twice.
 
 To load a day again, :meth:`Warehouse.withdraw` logs that the units committed
 so far for this and later days no longer count. Their steps are then open, and
-the next cycle writes new units for them.
+the next cycle writes new units for them. :meth:`Warehouse.replace` exchanges the
+later units of one table for new ones in a single log entry.
+
+Many small fact units are slow to read. :meth:`Warehouse.merge_units` copies them
+to one and logs it; readers then open that one in their place. The small units
+stay in the log, which still says what was loaded.
 """
 
 from __future__ import annotations
@@ -31,7 +36,9 @@ from __future__ import annotations
 import datetime as dt
 import threading
 import uuid
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +48,8 @@ from starload.functions.dates import OPEN_KEY, day_of
 
 # Names log rows that withdraw all units of a day and later ones.
 WITHDRAWN = "withdrawn"
+# Before a table's name: log rows of units that stand for several earlier ones.
+MERGED = "merged "
 # Units of fact lines that an earlier load had to leave out.
 RECOVERED = "FactSalesRecovered"
 
@@ -135,35 +144,51 @@ class Warehouse:
     def _registry(self, name: str) -> list[Unit]:
         first: dict[tuple[str, int], tuple] = {}
         rows = list(self._rows(name))
-        withdrawn = [(r[1], r[-1]) for r in rows if r[0] == WITHDRAWN]
+        withdrawn = [(r[0], r[1], r[-1]) for r in rows if r[0].startswith(WITHDRAWN)]
+
+        def gone(r: tuple) -> bool:
+            return any(r[1] >= day and r[-1] <= at and name in (WITHDRAWN, f"{WITHDRAWN} {r[0]}") for name, day, at in withdrawn)
+
         for r in sorted(rows, key=lambda r: r[-1]):
-            if r[0] != WITHDRAWN and not any(r[1] >= day and r[-1] <= at for day, at in withdrawn):
+            if not r[0].startswith(WITHDRAWN) and not gone(r):
                 first.setdefault((r[0], r[1]), r)
         return [Unit(*r[:7], r[7] or 0) for r in sorted(first.values(), key=lambda r: (r[0], r[1]))]
 
-    def _register(self, name: str, unit: Unit) -> None:
-        row = (
-            unit.table,
-            unit.day_key,
-            unit.run_id,
-            unit.rows_written,
-            unit.rows_quarantined,
-            unit.watermark_before,
-            unit.max_key,
-            unit.rows_closed,
-            dt.datetime.now(),
-        )
+    def _register(self, name: str, *units: Unit) -> None:
+        """Add rows to a registry; readers see all of them or none. Each counts as later than the one before."""
+        now = dt.datetime.now()
+        rows = [
+            (
+                unit.table,
+                unit.day_key,
+                unit.run_id,
+                unit.rows_written,
+                unit.rows_quarantined,
+                unit.watermark_before,
+                unit.max_key,
+                unit.rows_closed,
+                now + dt.timedelta(microseconds=i),
+            )
+            for i, unit in enumerate(units)
+        ]
         with self._lock:
+            self._read_rows(name)
             # Each row gets its own folder, so appends from separate jobs or
             # processes never share a commit folder.
-            self.spark.createDataFrame([row], _REGISTRY_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
+            self.spark.createDataFrame(rows, _REGISTRY_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
                 f"{self._registry_path(name)}/{uuid.uuid4().hex}"
             )
-            self._read_rows(name).append(row)
+            self._cache[name] += rows
 
     def units(self, table: str | None = None) -> list[Unit]:
         """Logged units, one per table and load day, oldest day first."""
-        return [u for u in self._registry("LogUpdate") if table is None or u.table == table]
+        return [u for u in self._registry("LogUpdate") if (u.table == table if table else not u.table.startswith(MERGED))]
+
+    def read_units(self, table: str) -> list[Unit]:
+        """Units that readers of a whole fact table open: merged ones, and those that none of them stands for."""
+        merged = self.units(MERGED + table)
+        alone = [u for u in self.units(table) if not any(m.watermark_before <= u.day_key <= m.day_key for m in merged)]
+        return [replace(m, table=table) for m in merged] + alone
 
     def unit(self, table: str, day_key: int) -> Unit | None:
         return next((u for u in self.units(table) if u.day_key == day_key), None)
@@ -220,7 +245,7 @@ class Warehouse:
             (F.max(F.when(~rejected, F.col(key))) if key else F.lit(None).cast("bigint")).alias("max_key"),
         ]
         (
-            df.withColumn("part", part)
+            df.withColumn("part", part).drop("_part")
             .observe(obs, *metrics)
             .write.mode("errorifexists")
             .partitionBy("part")
@@ -250,6 +275,35 @@ class Warehouse:
     def register_stage(self, table: str, day_key: int, run_id: str, rows: int) -> None:
         self._register("Stage", Unit(table, day_key, run_id, rows, 0, None))
 
+    def replace(self, table: str, day_key: int, units: list[Unit]) -> None:
+        """Exchange the units of ``table`` from a day on for others, at once."""
+        self._register("LogUpdate", Unit(f"{WITHDRAWN} {table}", day_key, self.new_run_id(), 0, 0, None), *units)
+
+    def merge_units(self, table: str = "FactSales", after_write: Callable[[str, int], None] | None = None) -> Unit | None:
+        """Copy the fact units that are not merged yet to one, which readers open from then on.
+
+        Earlier merged units are not copied again. A merge that stops before its
+        log row changes nothing; the next one starts anew. Returns None if there
+        are fewer than two units to merge.
+        """
+        merged = self.units(MERGED + table)
+        small = [u for u in self.read_units(table) if u.run_id not in {m.run_id for m in merged}]
+        if len(small) < 2:
+            return None
+        first, last, run = small[0].day_key, small[-1].day_key, self.new_run_id()
+        parts = []
+        for part, rows in (("kept", "rows_written"), ("quarantine", "rows_quarantined")):
+            filled = [u for u in small if getattr(u, rows)]
+            if filled:
+                parts.append(self._part(filled, part).withColumn("_part", F.lit(part)))
+        whole = reduce(DataFrame.unionByName, parts) if parts else empty_like(self.load_input(table, last)).withColumn("_part", F.lit("kept"))
+        written = self.write_unit(table, last, run, whole, F.col("_part"))
+        if after_write:
+            after_write(table, last)
+        unit = Unit(MERGED + table, last, run, written.kept, written.quarantined, first)
+        self.commit(unit)
+        return unit
+
     def register_calendar(self, run_id: str, rows: int, spec_key: int) -> None:
         self._register("Calendar", Unit("DimDate", spec_key, run_id, rows, 0, None))
 
@@ -299,7 +353,7 @@ class Warehouse:
         units = self.units("FactSales")
         if not units:
             raise LookupError(f"FactSales has no logged load in {self.root}")
-        filled = [u for u in units if u.rows_written]
+        filled = [u for u in self.read_units("FactSales") if u.rows_written]
         facts = self._part(filled, "kept") if filled else empty_like(self.load_input("FactSales", units[-1].day_key))
         recovered = self.recovered_facts()
         if recovered is not None:
@@ -318,7 +372,7 @@ class Warehouse:
 
     def quarantine(self, table: str) -> DataFrame | None:
         """Rows rejected by the logged loads of ``table``, without fact lines recovered since."""
-        units = [u for u in self.units(table) if u.rows_quarantined]
+        units = [u for u in (self.read_units(table) if table == "FactSales" else self.units(table)) if u.rows_quarantined]
         if not units:
             return None
         rows = self._part(units, "quarantine")
