@@ -671,28 +671,46 @@ def stream_order_lines_to_facts(spark: SparkSession, source_dir: str) -> DataFra
     entered; progress is saved in a checkpoint, so running again continues
     the same stream instead of reloading it.
     """
-    from starload.streaming.facts import StreamedFactLoad, run_fact_stream, table_stream
+    from starload.streaming.facts import StreamedFactLoad, run_fact_stream, stream_folder, table_stream
 
     src = Sources(spark, source_dir)
     days = _days(src)
     dims = loaded_warehouse(spark, source_dir)
-    folder = work_folder(spark, source_dir, "stream-facts")
+    folder = stream_folder(spark, source_dir, "stream-facts")
     sink = Warehouse(spark, f"{folder}/sink")
     handler = StreamedFactLoad(dims, src, sink, days)
     run_fact_stream(table_stream(spark, source_dir, "sales_order_header"), handler, f"{folder}/checkpoint")
     return Warehouse(spark, sink.root).facts().select(*CYCLE_COLUMNS)
 
 
+def stream_orders_and_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Facts from a stream of order headers and one of order lines, whichever arrives first.
+
+    Lines whose header has not come are written to a table of their own.
+    """
+    from starload.streaming.facts import stream_folder, table_stream
+    from starload.streaming.orders import JoinedLineLoad, run_order_streams, waiting_lines
+
+    src = Sources(spark, source_dir)
+    dims = loaded_warehouse(spark, source_dir)
+    folder = stream_folder(spark, source_dir, "stream-orders-and-lines")
+    sink = Warehouse(spark, f"{folder}/sink")
+    headers, lines = (table_stream(spark, source_dir, t) for t in ("sales_order_header", "sales_order_detail"))
+    run_order_streams(headers, lines, JoinedLineLoad(dims, src, sink, _days(src)), f"{folder}/checkpoint")
+    sink.write("waiting", "FactSales", 0, sink.new_run_id(), waiting_lines(spark, f"{folder}/checkpoint"))
+    return Warehouse(spark, sink.root).facts().select(*[c for c in CYCLE_COLUMNS if c != "LoadDay"])
+
+
 def stream_late_order_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders entered after the load covering their date had run, flagged as they arrive.
 
     Written by an exactly-once file sink: a restart resumes from the
     checkpoint and never writes an alert twice.
     """
-    from starload.streaming.facts import late_order_alerts, table_stream
+    from starload.streaming.facts import late_order_alerts, stream_folder, table_stream
 
     src = Sources(spark, source_dir)
-    folder = work_folder(spark, source_dir, "stream-alerts")
+    folder = stream_folder(spark, source_dir, "stream-alerts")
     alerts = late_order_alerts(table_stream(spark, source_dir, "sales_order_header"), _days(src))
     query = (
         alerts.writeStream.format("parquet")
@@ -712,11 +730,11 @@ def stream_dimension_upserts(spark: SparkSession, source_dir: str) -> DataFrame:
     by a micro-batch.
     """
     from starload.streaming.dimensions import CustomerUpserts, customer_edits
-    from starload.streaming.facts import table_stream
+    from starload.streaming.facts import stream_folder, table_stream
 
     src = Sources(spark, source_dir)
     wh, day = first_loaded_warehouse(spark, source_dir)
-    folder = work_folder(spark, source_dir, "stream-upserts")
+    folder = stream_folder(spark, source_dir, "stream-upserts")
     handler = CustomerUpserts(src, Warehouse(spark, f"{folder}/history"))
     handler.seed(wh.dimension("DimCustomer", key_of(day)))
     edits = customer_edits(
