@@ -210,7 +210,7 @@ def _step(chance: list[float], at: list[int], move: tuple, draw: float) -> None:
 
 def count_words(text: str = "text") -> Column:
     """Number of runs of anything but ASCII white space; zero for a null text."""
-    return F.coalesce(F.regexp_count(F.col(text), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    return F.coalesce(F.regexp_count(F.col(text).cast("string"), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
 def cycled_weights(sources: Iterable[str | None], cycle: tuple[float, ...] = (5, 2, 1)) -> dict[str | None, float]:
@@ -231,10 +231,14 @@ def take_mix(docs: DataFrame, mix: DataFrame, doc_id: str = "doc_id", text: str
 
     Rows that share an id, or have none, are matched by source and number of
     words too; of those that agree in all three, any may take another's place.
+    Other columns may have any name. The join moves whole texts once, at any size.
     """
+    docs = docs.select(F.struct("*").alias("row"))
+    doc_id, text, source = (f"row.{c}" for c in (doc_id, text, source))
     mix = stored(mix.select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"), F.col("copies").alias("_copies")))
     ids = mix.groupBy("_id").agg(F.count(F.lit(1)).alias("_rows"), F.max("_copies").alias("_copies"))
-    taken = _repeated(docs.join(ids.where("_rows = 1 and _copies > 0"), docs[doc_id].eqNullSafe(ids["_id"])), docs.columns)
+    # Sorting both sides costs the same for each row of small and large tables, unlike a broadcast that large ones outgrow.
+    taken = _repeated(docs.join(ids.where("_rows = 1 and _copies > 0").hint("merge"), F.col(doc_id).eqNullSafe(F.col("_id"))))
     shared = ids.where("_rows > 1").select(F.col("_id").alias("_shared"))
     if shared.isEmpty():
         return taken
@@ -244,9 +248,9 @@ def take_mix(docs: DataFrame, mix: DataFrame, doc_id: str = "doc_id", text: str
     asked = docs.withColumns({"_id": F.col(doc_id), "_source": F.col(source), "_size": count_words(text)})
     asked = asked.join(shared, is_shared, "left_semi").withColumn("_row", F.row_number().over(alike.orderBy(F.xxhash64(text))))
     same = [asked[c].eqNullSafe(offered[c]) for c in ("_id", "_source", "_size", "_row")]
-    return taken.union(_repeated(asked.join(offered, same), docs.columns))
+    return taken.union(_repeated(asked.join(offered, same)))
 
 
-def _repeated(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """The named columns of every row, ``_copies`` times."""
-    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*[f"`{c}`" for c in columns])
+def _repeated(taken: DataFrame) -> DataFrame:
+    """The given ``row`` as often as ``_copies`` says."""
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "_copies"))).select("row.*")

@@ -30,8 +30,8 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of all sources by weight takes."""
-    mix = mix_documents(documents(spark, folder))
-    return mix.withColumn("taken", F.col("size") * F.col("copies"))
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return mix_documents(documents(spark, folder)).select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

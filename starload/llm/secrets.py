@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import pandas as pd
 import pyarrow as pa
@@ -26,8 +27,9 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 #: Parts that count only together.
 IDENTIFIER = re.compile(r"""(?<![A-Za-z0-9])(?:user(?:name)?|login|account(?:_?name)?|client_?id|access_?key(?:_?id)?)["']?\x20*[:=]\x20*["']?([A-Za-z0-9_.@+-]{3,})""", re.I | re.A)
-SECRET = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{32,128}={0,2}(?![A-Za-z0-9+/_=-])")
-ENDPOINT = re.compile(r"""\b(?:[a-z][a-z0-9+.-]*://[^\s"'<>]{4,}|[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+:[0-9]{2,5}\b)""")
+SECRET = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{32,}+={0,2}+(?![A-Za-z0-9+/_=-])")
+#: Schemes are short, and a host name is tried at its first letter only, so that long dotted texts are read once.
+ENDPOINT = re.compile(r"""\b[a-z][a-z0-9+.-]{0,30}://[^\s"'<>]{4,}|(?<![A-Za-z0-9-])(?<![A-Za-z0-9-]\.)[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++:[0-9]{2,5}\b""")
 PARAGRAPH = re.compile(r"\n[\x20\t\r]*\n")
 #: Characters that may lie between two parts of one credential.
 REACH = 300
@@ -57,7 +59,8 @@ def link_parts(text: str, sure: list[Span], reach: int = REACH) -> list[Span]:
     ``reach`` characters between them. An identifier whose own value looks
     random counts as both.
     """
-    secrets = [(*m.span(), "secret") for m in SECRET.finditer(text) if looks_random(m[0]) and not _inside(m.span(), sure)]
+    touches = span_index(sure)
+    secrets = [(*m.span(), "secret") for m in SECRET.finditer(text) if looks_random(m[0]) and not touches(*m.span())]
     if not secrets:
         return []
     identifiers = [(*m.span(), "identifier") for m in IDENTIFIER.finditer(text)]
@@ -68,7 +71,7 @@ def link_parts(text: str, sure: list[Span], reach: int = REACH) -> list[Span]:
     if found:
         endpoints = [(*m.span(), "endpoint") for m in ENDPOINT.finditer(text)]
         found |= {address for address, _ in join_intervals(endpoints, sorted(found), breaks, reach)}
-    return [part for part in found if part not in sure]
+    return list(found.difference(sure))
 
 
 def join_intervals(left: list[Span], right: list[Span], breaks: list[int], reach: int) -> Iterator[tuple[Span, Span]]:
@@ -95,8 +98,11 @@ def looks_random(word: str) -> bool:
     return {"d", "u", "l"} <= set(kinds) and 3 * changes >= len(word)
 
 
-def _inside(span: tuple[int, int], others: list[Span]) -> bool:
-    return any(a < span[1] and span[0] < b for a, b, _ in others)
+def span_index(spans: list[Span]) -> Callable[[int, int], bool]:
+    """Tells whether a stretch of text shares a character with any of ``spans``."""
+    spans = sorted(spans)
+    starts, reached = [s[0] for s in spans], [0, *accumulate((s[1] for s in spans), max)]
+    return lambda start, end: reached[bisect_left(starts, end)] > start
 
 
 def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", reach: int = REACH) -> DataFrame:
@@ -128,7 +134,10 @@ def redact(text: str, reach: int = REACH, mark: str = "[REDACTED]") -> str:
 
 
 def redact_secrets(docs: DataFrame, text: str = "text", reach: int = REACH) -> DataFrame:
-    """The rows of ``docs`` with secrets in ``text`` replaced; all other columns stay as they are."""
+    """The rows of ``docs`` with secrets in ``text`` replaced; all other columns stay as they are.
+
+    A null text stays null, an empty one empty, and an empty table gives no rows.
+    """
     @F.pandas_udf("string")
     def clean(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: redact(t, reach), na_action="ignore")

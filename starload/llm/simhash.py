@@ -95,7 +95,7 @@ def drop_near_duplicates(docs: DataFrame, max_bits: int = 4, shingle: int = 4, d
     """One row of each group of near copies, with all its columns: that with the smallest id.
 
     A row without an id stays only if its whole group has none. Of rows that
-    agree in id and text, any one stays.
+    agree in id and text, any one stays. Other columns may have any name.
     """
     groups = stored(_grouped(docs, max_bits, shingle, doc_id, text))
     stays = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
@@ -103,15 +103,14 @@ def drop_near_duplicates(docs: DataFrame, max_bits: int = 4, shingle: int = 4, d
     again = groups.where(stays).groupBy("doc_id", "text_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
 
     def matching(keys: DataFrame, how: str) -> DataFrame:
-        number, words = (F.col(c) for c in ("_doc_id", "_text_hash"))
-        keyed = docs.withColumns(dict(zip(("_doc_id", "_text_hash"), _row_key(doc_id, text))))
-        return keyed.join(keys, number.eqNullSafe(keys["doc_id"]) & (words == keys["text_hash"]), how)
+        rows = docs.select(F.struct("*").alias("row"))
+        rows = rows.select("row", *_row_key(f"row.{doc_id}", f"row.{text}"))
+        return rows.join(keys, rows["doc_id"].eqNullSafe(keys["doc_id"]) & (rows["text_hash"] == keys["text_hash"]), how)
 
-    added = ["_doc_id", "_text_hash"]
     if again.isEmpty():
-        return matching(copies, "left_anti").drop(*added)
+        return matching(copies, "left_anti").select("row.*")
     single = matching(copies.union(again), "left_anti")
-    return single.union(matching(again, "left_semi").dropDuplicates(added)).drop(*added)
+    return single.union(matching(again, "left_semi").dropDuplicates(["doc_id", "text_hash"])).select("row.*")
 
 
 def near_pairs(distinct: DataFrame, max_bits: int) -> DataFrame:
