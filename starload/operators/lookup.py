@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 from starload.functions.dates import OPEN_KEY
 
+#: A value that so many of the rows hold is spread over tasks.
+HOT_SHARE = 0.005
+#: Values that a sketch keeps for each one that can be hot.
+SKETCH = 20
+
 
 def current_versions(dim: DataFrame) -> DataFrame:
     """Open versions of a type-2 dimension."""
@@ -36,16 +41,37 @@ def one_row_per_key(
     )
 
 
+def hot_values(rows: DataFrame, columns: list[str], share: float = HOT_SHARE) -> dict[str, list]:
+    """For each column, the values that ``share`` of the rows or more hold.
+
+    One pass with sketches of bounded size; there are at most ``1 / share``
+    values for a column. A value just below the share may be listed as well.
+    """
+    most = int(1 / share)
+    found = rows.agg(F.count(F.lit(1)).alias("_n"), *[F.call_function("approx_top_k", F.col(c), F.lit(most), F.lit(SKETCH * most)).alias(c) for c in columns]).first()
+    return {c: [r["item"] for r in found[c] or [] if r["item"] is not None and r["count"] >= share * found["_n"]] for c in columns}
+
+
+def spread_join(rows: DataFrame, table: DataFrame, on: list[str], hot: list, spread_by: str, how: str = "left") -> DataFrame:
+    """Join ``table``, one row for each value of ``on``, without leaving a hot value to one task.
+
+    Rows whose first column of ``on`` is among ``hot``, or null, are dealt to as
+    many parts as a shuffle has, by the hash of ``spread_by``; the table's rows of
+    hot values are copied to each part. All other rows meet as in a plain join.
+    """
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_hot = F.col(on[0]).isin(hot)
+    part = F.when(is_hot | F.col(on[0]).isNull(), F.pmod(F.xxhash64(spread_by), F.lit(parts)).cast("int")).otherwise(0)
+    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(F.lit(0)))
+    return rows.withColumn("_part", part).join(table.withColumn("_part", F.explode(copies)), [*on, "_part"], how).drop("_part")
+
+
 def key_lookup(
-    facts: DataFrame,
-    keys: DataFrame,
-    fact_key: str,
-    business_key: str,
+    facts: DataFrame, keys: DataFrame, business_key: str, hot: list = (), by: tuple[str, ...] = (), spread_by: str = "SalesOrderDetailID"
 ) -> DataFrame:
-    """Left-join ``keys`` (one row per ``business_key``) onto ``facts.fact_key``.
+    """Left-join ``keys`` (one row per ``business_key`` and ``by``) onto ``facts``.
 
-    Unmatched and null fact keys keep a null surrogate; the fact count never
-    changes because ``keys`` holds one row per key.
+    Unmatched and null keys keep a null surrogate; the fact count never changes
+    because ``keys`` holds one row per key. ``hot`` keys are spread over tasks.
     """
-    renamed = keys.withColumnRenamed(business_key, fact_key) if business_key != fact_key else keys
-    return facts.join(renamed, on=fact_key, how="left")
+    return spread_join(facts, keys, [business_key, *by], list(hot), spread_by)

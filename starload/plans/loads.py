@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 from starload.functions.dates import OPEN_KEY, day_of, key_of, midnight, ntz
 from starload.operators.calendar import CalendarSpec, calendar_dimension, calendar_key
 from starload.operators.checks import first_failure
-from starload.operators.lookup import key_lookup, one_row_per_key
+from starload.operators.lookup import hot_values, key_lookup, one_row_per_key
 from starload.operators.scd2 import DimensionSpec, refused_identities, scd2_merge, split_snapshot
 from starload.plans.changes import changed_days, file_digest, row_digests
 from starload.plans.star import DIMENSIONS, REFRESH_ORDER, STAGERS
-from starload.plans.staging import covering_load, order_lines, stage_fact_lines
+from starload.plans.staging import covering_load, id_range, order_lines, stage_fact_lines
 from starload.plans.warehouse import LOGGED_TABLES, RECOVERED, Unit, Warehouse, empty_like
 from starload.sources.extracts import Sources
 
@@ -192,6 +192,7 @@ def resolve_fact_keys(
     calendar: CalendarSpec,
     load_day_key: int | None,
     by: tuple[str, ...] = (),
+    hot: dict[str, list] | None = None,
 ) -> DataFrame:
     """Surrogate keys, quarantine reason and load day of staged fact lines.
 
@@ -199,10 +200,11 @@ def resolve_fact_keys(
     date key is a projection (see :func:`calendar_key`). An unmatched seller
     leaves ``E_ID`` and ``EmployeeID`` null without rejecting the line. With
     ``by`` columns, key tables of several load days are matched on them too.
+    ``hot`` lists business keys with very many lines.
     """
     f = staged
     for business_key, k in keys.items():
-        f = f.join(k, [business_key, *by], "left") if by else key_lookup(f, k, business_key, business_key)
+        f = key_lookup(f, k, business_key, (hot or {}).get(business_key, ()), by)
     f = f.withColumns(
         {
             "D_ID": calendar_key(F.col("OrderDate"), calendar),
@@ -235,6 +237,18 @@ def fact_lines(
     return order_lines(src, day, None, end).where(on_time | late)
 
 
+def hot_fact_keys(src: Sources, day: dt.date, watermark: dt.datetime | None) -> dict[str, list]:
+    """Business keys that many orders or lines of a load window share, such as a large customer or a best-seller."""
+    headers = src.valid("sales_order_header").where(F.col("order_date") <= ntz(day))
+    details = src.valid("sales_order_detail")
+    if watermark is not None:
+        headers = headers.where(F.col("order_date") > ntz(watermark))
+        details = details.where(id_range(headers))
+    names = {"customer_id": "CustomerID", "sales_person_id": "EmployeeID", "territory_id": "TerritoryID"}
+    found = hot_values(headers, list(names)) | hot_values(details, ["product_id"])
+    return {names.get(c, "ProductID"): values for c, values in found.items()}
+
+
 def load_facts(
     wh: Warehouse,
     src: Sources,
@@ -267,8 +281,9 @@ def load_facts(
             raise ValueError(f"watermark {last} is not a calendar day")
 
     run = wh.new_run_id()
-    staged = stage_fact_lines(fact_lines(src, day, watermark, settings.lookback), src, day)
-    keyed = resolve_fact_keys(staged, dimension_keys(dims, dk), settings.calendar, dk)
+    hot = hot_fact_keys(src, day, watermark)
+    staged = stage_fact_lines(fact_lines(src, day, watermark, settings.lookback), src, day, hot=hot["ProductID"])
+    keyed = resolve_fact_keys(staged, dimension_keys(dims, dk), settings.calendar, dk, hot=hot)
     stage_path, _ = wh.write("stage", "FactSales", dk, run, keyed)
     stage = wh.spark.read.parquet(stage_path)
     written = wh.write_unit("FactSales", dk, run, stage, fact_part())

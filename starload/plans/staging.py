@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from starload.functions import dates
 from starload.functions.text import full_name
 from starload.operators.conform import conform
+from starload.operators.lookup import spread_join
 from starload.sources.extracts import Sources
 
 # Columns of the customer stage table.
@@ -222,7 +223,7 @@ def product_costs(src: Sources, day: dt.date) -> DataFrame:
 
 def stage_fact_lines(
     lines: DataFrame, src: Sources, product_day: dt.date, costs: DataFrame | None = None, by: tuple[str, ...] = (),
-    how: str = "inner",
+    how: str = "inner", hot: list = (),
 ) -> DataFrame:
     """Measures of order lines priced with the standard cost of extract ``product_day``.
 
@@ -231,11 +232,12 @@ def stage_fact_lines(
     without a profit if ``how`` is ``"left"``. Costs
     hold one row per product (and ``by`` columns), so a line never multiplies.
     ``costs`` may supply costs of several extracts tagged by the ``by``
-    columns, which the lines carry too; the ``by`` columns are kept.
+    columns, which the lines carry too; the ``by`` columns are kept. ``hot``
+    lists products with very many lines.
     """
     cost = costs if costs is not None else product_costs(src, product_day)
     profit = F.col("line_total") - F.col("order_qty").cast("decimal(10,0)") * F.col("standard_cost")
-    return lines.join(cost, ["product_id", *by], how).select(
+    return spread_join(lines, cost, ["product_id", *by], list(hot), "sales_order_detail_id", how).select(
         F.col("sales_order_detail_id").alias("SalesOrderDetailID"),
         F.col("customer_id").alias("CustomerID"),
         F.col("product_id").alias("ProductID"),
