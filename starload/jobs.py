@@ -23,7 +23,8 @@ from starload.functions.dates import key_of, previous_day_key
 from starload.operators import keys
 from starload.operators.lookup import current_versions
 from starload.operators.scd2 import enable_history, scd2_merge_compat, snapshot_diff, split_snapshot
-from starload.plans import audits, reports
+from starload.plans import audits, orders, reports
+from starload.plans.adjustments import adjust_for_returns
 from starload.plans.loads import (
     FACT_COLUMNS,
     FACT_REASONS,
@@ -410,6 +411,34 @@ def lookback_reload_late_orders(spark: SparkSession, source_dir: str) -> DataFra
     return _facts_with_identity(wh)
 
 
+def load_voids_and_returns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Facts that take back void orders and returned goods, appended after the fact load of each day.
+
+    The facts go to a table of their own that shares the dimensions of the cycle.
+    """
+    src = Sources(spark, source_dir)
+    dims = loaded_warehouse(spark, source_dir)
+    wh = _warehouse(spark, source_dir, "facts-net-of-returns")
+    withdraw_changed_days(wh, src, _days(src))
+    for day in _days(src):
+        load_facts(wh, src, day, LoadSettings(), dims=dims)
+        adjust_for_returns(wh, src, day)
+    adjusting = wh.adjusting_facts()
+    rows = empty_like(wh.facts()) if adjusting is None else adjusting
+    return rows.select("SalesOrderDetailID", "LoadDay", "Quantity", "Total", "Profit")
+
+
+def order_fulfilment_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every order in one row, from entry to delivery, to watch backlog and delivery speed."""
+    wh = _warehouse(spark, source_dir)
+    return _written(wh, "order_fulfilment", 0, orders.fulfilment(Sources(spark, source_dir)))
+
+
+def doubtful_returns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Returns that can't be right, to look at before they reduce revenue."""
+    return orders.doubtful_returns(Sources(spark, source_dir))
+
+
 def retry_unresolved_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines loaded later than due, once their customer or product had reached the warehouse.
 

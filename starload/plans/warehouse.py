@@ -12,8 +12,8 @@ the load log (``<root>/_meta/LogUpdate``, one folder per row):
 
 * a dimension is the closed parts of all its logged loads plus the open part
   of the latest one;
-* the fact table is the union of every logged ``FactSales`` unit and of the
-  lines recovered by later loads;
+* the fact table is the union of every logged ``FactSales`` unit, of the lines
+  recovered by later loads and of facts that adjust earlier ones;
 * quarantine and stage outputs are found through the same run ids.
 
 A load that stops before its log row leaves an unreferenced folder that no
@@ -52,6 +52,8 @@ WITHDRAWN = "withdrawn"
 MERGED = "merged "
 # Units of fact lines that an earlier load had to leave out.
 RECOVERED = "FactSalesRecovered"
+# Begins the names of units whose facts adjust earlier ones.
+ADJUSTING = "FactSalesAdjusted"
 
 _SOURCES_SCHEMA = T.StructType(
     [
@@ -349,6 +351,22 @@ class Warehouse:
         return self.spark.read.parquet(self._part_path(u, "open")).drop("reason", "LoadDay")
 
     def facts(self) -> DataFrame:
+        """All facts: those loaded and those that adjust them."""
+        facts, adjusting = self.loaded_facts(), self.adjusting_facts()
+        return facts if adjusting is None else facts.unionByName(adjusting.select(*facts.columns))
+
+    def adjusting_units(self, table: str = ADJUSTING) -> list[Unit]:
+        return [u for u in self.units() if u.table.startswith(table)]
+
+    def adjusting_facts(self, table: str = ADJUSTING, before: int | None = None) -> DataFrame | None:
+        """Facts appended to adjust earlier ones, with the kind of ``entry`` and the number of the ``correction``.
+
+        With ``before``, only those of load days before that key.
+        """
+        units = [u for u in self.adjusting_units(table) if before is None or u.day_key < before]
+        return self._part(units, "kept") if units else None
+
+    def loaded_facts(self) -> DataFrame:
         """The facts of every logged load and those recovered later; loads without any are skipped."""
         units = self.units("FactSales")
         if not units:

@@ -1,4 +1,4 @@
-"""Declared schemas of the nine order-entry source tables.
+"""Declared schemas of the order-entry source tables.
 
 Every source table is read under one of these schemas instead of trusting the
 types stored in the files, so a drifting upstream type fails loudly at the scan.
@@ -84,6 +84,19 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
         ("unit_price_discount", _MONEY),
         ("line_total", T.DecimalType(38, 6)),
     ),
+    "sales_order_status": _schema(
+        ("sales_order_status_id", _ID),
+        ("sales_order_id", _ID),
+        ("status", _TEXT),
+        ("changed_at", _TS),
+    ),
+    "sales_return": _schema(
+        ("sales_return_id", _ID),
+        ("sales_order_detail_id", _ID),
+        ("return_qty", T.ShortType()),
+        ("return_date", _TS),
+        ("reason", _TEXT),
+    ),
 }
 
 # Columns that must be filled. Optional links (a customer's person, store and
@@ -107,6 +120,8 @@ REQUIRED: dict[str, tuple[str, ...]] = {
         "unit_price_discount",
         "line_total",
     ),
+    "sales_order_status": ("sales_order_status_id", "sales_order_id", "status", "changed_at"),
+    "sales_return": ("sales_return_id", "sales_order_detail_id", "return_qty", "return_date"),
 }
 
 # Tables delivered as one snapshot per extract day; the two order tables hold
@@ -121,4 +136,5 @@ EXTRACT_TABLES = (
     "employee",
 )
 ORDER_TABLES = ("sales_order_header", "sales_order_detail")
+# Tables that the warehouse loads from; order status and returns only adjust what was loaded.
 SOURCE_TABLES = EXTRACT_TABLES + ORDER_TABLES
