@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from starload.functions.dates import key_of, previous_day_key
 from starload.operators import keys
 from starload.operators.lookup import current_versions
-from starload.operators.scd2 import enable_history, scd2_merge_compat, snapshot_diff, split_snapshot
+from starload.operators.scd2 import enable_history, rejection_reason, scd2_merge_compat, snapshot_diff
 from starload.plans import audits, orders, reports
 from starload.plans.adjustments import adjust_for_returns
 from starload.plans.loads import (
@@ -291,7 +291,8 @@ def refresh_history_compat_mode(spark: SparkSession, source_dir: str) -> DataFra
     """Literal set-difference history of all four dimensions over the later extracts.
 
     Starts from the first-loaded dimensions and applies the compatible refresh
-    to each later extract's stage. One row per version: dimension, surrogate
+    to each later extract's stage. A new member staged more than once gets as many
+    open versions. One row per version: dimension, surrogate
     key, business identity as text, validity.
     """
     src = Sources(spark, source_dir)
@@ -302,8 +303,8 @@ def refresh_history_compat_mode(spark: SparkSession, source_dir: str) -> DataFra
         spec = DIMENSIONS[table]
         history = wh.dimension(table, key_of(days[0])).select(*spec.history_columns)
         for day in days[1:]:
-            members, _ = split_snapshot(wh.load_input(table, key_of(day)), spec)
-            history = scd2_merge_compat(history, members, spec, day).checkpoint()
+            staged = wh.load_input(table, key_of(day)).where(rejection_reason(spec).isNull())
+            history = scd2_merge_compat(history, staged, spec, day).checkpoint()
         ident = F.concat_ws("|", *[F.col(c).cast("string") for c in spec.identity])
         parts.append(
             history.select(
