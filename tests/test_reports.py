@@ -6,6 +6,7 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from starload.functions.dates import key_of
 from starload.plans import audits, reports
@@ -310,6 +311,16 @@ def test_sales_cube_has_every_level(star):
     assert seen == len(got)
 
 
+def test_distinct_members_of_the_cube_are_sums_over_its_finest_level(spark):
+    levels = ["Year", "Quarter", "Month", "Group", "TerritoryID", "Type"]
+    rows = [(2022, 1, 1, "A", 1, "IN", c) for c in range(50)] + [(2022, 1, 2, "A", 2, "IN", c) for c in range(60)] + [(2023, 1, 1, "B", 3, "ST", 7)]
+    seen = reports._first_seen(spark.createDataFrame(rows * 2, [*levels, "CustomerID"]), levels, "CustomerID")
+    # One row per finest level, however many members there are.
+    assert seen.count() == 3
+    total, by_year = seen.agg(F.sum("CustomerID0"), F.sum("CustomerID6")).first()
+    assert (total, by_year) == (60, 61)
+
+
 def test_customer_months_have_no_gaps(star):
     _, wh, facts, _ = star
     f = facts.assign(at=facts["Year"] * 12 + facts["Month"] - 1)
