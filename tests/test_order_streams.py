@@ -1,5 +1,8 @@
 """Order headers and lines as two streams, and merging the units that streams leave."""
 
+import re
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +10,7 @@ from starload import jobs
 from starload.plans.warehouse import LoadInterrupted, Unit, Warehouse
 from starload.session import shared_folder
 from starload.sources.extracts import Sources
-from starload.streaming.facts import landing_stream, stream_folder
+from starload.streaming.facts import StreamedFactLoad, landing_stream, stream_folder
 from starload.streaming.orders import JoinedLineLoad, run_order_streams, waiting_lines
 
 COLUMNS = [c for c in jobs.CYCLE_COLUMNS if c != "LoadDay"]
@@ -88,3 +91,28 @@ def test_a_stream_starts_anew_only_after_a_file_it_read_has_changed(spark, data_
     given.raw("store").limit(2).write.mode("overwrite").parquet(f"{folder}/store.parquet")
     second = stream_folder(spark, folder, "s")
     assert second != first and stream_folder(spark, folder, "s") == second
+
+
+def test_waiting_lines_take_little_more_room_than_their_files(spark, data_dir):
+    source, folder = f"{data_dir}/sf0.001", f"{shared_folder(spark)}/room"
+    src, dims = Sources(spark, source), jobs.loaded_warehouse(spark, source)
+    # Made-up lines of orders that never come.
+    ids = spark.range(10**9, 10**9 + 100_000, numPartitions=2).select(F.col("id").alias("sales_order_detail_id"), (F.col("id") / 4).cast("long").alias("sales_order_id"))
+    sample = src.raw("sales_order_detail").drop(*ids.columns).limit(1)
+    ids.crossJoin(sample).select(*src.raw("sales_order_detail").columns).write.parquet(f"{folder}/lines")
+    src.raw("sales_order_header").limit(10).write.parquet(f"{folder}/headers")
+    streams = landing_stream(spark, f"{folder}/headers", "sales_order_header", 9), landing_stream(spark, f"{folder}/lines", "sales_order_detail", 9)
+    run_order_streams(*streams, JoinedLineLoad(dims, src, Warehouse(spark, f"{folder}/sink"), src.extract_days()), f"{folder}/checkpoint")
+    size = lambda path: sum(f.stat().st_size for f in Path(path).rglob("*") if f.is_file())
+    assert waiting_lines(spark, f"{folder}/checkpoint").count() == 100_000
+    assert size(f"{folder}/checkpoint") < 2 * size(f"{folder}/lines")
+
+
+def test_a_batch_of_headers_moves_only_order_lines_within_its_range(spark, data_dir):
+    source = f"{data_dir}/sf0.001"
+    src, dims = Sources(spark, source), jobs.loaded_warehouse(spark, source)
+    handler = StreamedFactLoad(dims, src, Warehouse(spark, f"{shared_folder(spark)}/range-sink"), src.extract_days())
+    first = src.raw("sales_order_header").orderBy("sales_order_id").limit(3)
+    last = max(r[0] for r in first.select("sales_order_id").collect())
+    plan = handler.lines(first)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(rf"sales_order_id#\d+L <= {last}\)", plan)
