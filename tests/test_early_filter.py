@@ -1,5 +1,6 @@
 """Rows without a partner are left out before a join moves them."""
 
+from starload.jobs import check_positive_amounts
 from starload.session import early_filter, shared_folder
 
 
@@ -18,3 +19,8 @@ def test_few_selected_keys_filter_a_large_side_before_its_shuffle(spark):
     finally:
         spark.conf.set(setting, threshold)
     assert [spark.conf.get(n) for n in names] == before
+
+
+def test_passing_order_lines_are_left_out_at_the_scan(spark, data_dir):
+    found = check_positive_amounts(spark, f"{data_dir}/sf0.001")
+    assert "LessThanOrEqual(order_qty,0)" in found._jdf.queryExecution().executedPlan().toString()
