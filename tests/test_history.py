@@ -234,3 +234,12 @@ def test_random_refreshes_keep_history_invariants(spark):
         again = scd2_merge(h, split_snapshot(staged, SPEC)[0], SPEC, when)
         assert sorted(map(tuple, again.collect())) == sorted(map(tuple, rows))
         when += dt.timedelta(days=rnd.choice([1, 30]))
+
+
+def test_conflicting_rows_are_searched_for_only_if_there_are_any(spark):
+    """An ordinary snapshot is split without a join, and its members are grouped in one shuffle."""
+    staged = snapshot(spark, [(1, "IN", "P"), (1, "IN", "P"), (2, "ST", None)], CUSTOMER)
+    members, rejected = split_snapshot(staged, CUSTOMER)
+    assert [r["reason"] for r in rejected.collect()] == ["missing_Name"]
+    assert "Join" not in rejected._jdf.queryExecution().optimizedPlan().toString()
+    assert members._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 1
