@@ -243,3 +243,17 @@ def test_conflicting_rows_are_searched_for_only_if_there_are_any(spark):
     assert [r["reason"] for r in rejected.collect()] == ["missing_Name"]
     assert "Join" not in rejected._jdf.queryExecution().optimizedPlan().toString()
     assert members._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 1
+
+
+def test_the_literal_refresh_compares_staged_rows_once(spark):
+    """Rows to add are kept, so that numbering them and closing old versions does not compare all rows again."""
+    history = start(spark, ((1, "IN", "P"), (2, "IN", "R")), CUSTOMER)
+    out = scd2_merge_compat(history, snapshot(spark, [(1, "IN", "Q"), (3, "IN", "S"), (3, "IN", "S")], CUSTOMER), CUSTOMER, day(1109))
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("Join LeftAnti") == 1
+    assert versions(out, ("CustomerID", "Name", "ValidFrom", "ValidTo")) == [
+        (1, "P", 20110531, 20211108),
+        (1, "Q", 20211109, OPEN),
+        (2, "R", 20110531, 20211108),
+        (3, "S", 20211109, OPEN),
+        (3, "S", 20211109, OPEN),
+    ]
