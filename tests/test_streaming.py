@@ -135,3 +135,15 @@ def test_a_batch_moves_only_keys_of_members_that_it_names(spark, source):
     finally:
         spark.conf.set(setting, threshold)
     assert any("might_contain" in line and "xxhash64(customer_id" in line for line in plan.splitlines())
+
+
+def test_all_files_that_have_landed_can_make_one_batch(spark):
+    from starload.session import shared_folder
+    from starload.streaming.facts import landing_stream, run_fact_stream
+
+    folder, batches = f"{shared_folder(spark)}/landed-together", []
+    rows = spark.range(40).selectExpr("id as sales_order_id").repartition(4)
+    rows.write.parquet(f"{folder}/landing")
+    stream = landing_stream(spark, f"{folder}/landing", "sales_order_header", None)
+    run_fact_stream(stream, lambda batch, batch_id: batches.append(batch.count()), f"{folder}/checkpoint")
+    assert batches == [40]
