@@ -122,19 +122,20 @@ def test_single_pass_batch_equals_one_branch_per_load_day(spark, source):
 
 def test_a_batch_moves_only_keys_of_members_that_it_names(spark, source):
     from starload.plans.warehouse import Warehouse
-    from starload.session import early_filter, shared_folder
+    from starload.session import shared_folder
     from starload.streaming.facts import StreamedFactLoad
 
     src, dims, setting = Sources(spark, source), jobs.loaded_warehouse(spark, source), "spark.sql.autoBroadcastJoinThreshold"
     handler = StreamedFactLoad(dims, src, Warehouse(spark, f"{shared_folder(spark)}/filtered-keys"), src.extract_days())
     batch, threshold = src.raw("sales_order_header").limit(50).localCheckpoint(), spark.conf.get(setting)
+    plans = []
+    handler.append = lambda keyed, batch_id: plans.append(keyed._jdf.queryExecution().optimizedPlan().toString())
     spark.conf.set(setting, "-1")
     try:
-        with early_filter(spark, 50):
-            plan = handler.lines(batch)._jdf.queryExecution().optimizedPlan().toString()
+        handler(batch, 0)
     finally:
         spark.conf.set(setting, threshold)
-    assert any("might_contain" in line and "xxhash64(customer_id" in line for line in plan.splitlines())
+    assert any("might_contain" in line and "xxhash64(CustomerID" in line for line in plans[0].splitlines())
 
 
 def test_all_files_that_have_landed_can_make_one_batch(spark):
